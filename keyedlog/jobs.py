@@ -325,3 +325,19 @@ def group_commit_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def launch_args_check(spark: SparkSession, root: str) -> DataFrame:
     return check_launch_args(read_table(spark, root, "job_configs"), read_records(spark, root))
 
+
+
+def dedup_incremental_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The dedup job as one run per UTC day, each continuing from the state the day before left."""
+    from keyedlog.plans.incremental import run_daily
+
+    rec = read_records(spark, root)
+    bounds = rec.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).select(
+        F.unix_millis("lo"), F.unix_millis("hi")).first()
+    if bounds[0] is None:
+        first = last = SPAN_START
+    else:
+        first = bounds[0] // 86_400_000 * 86_400_000
+        last = bounds[1] // 86_400_000 * 86_400_000
+    base = scratch_path(spark, "daily")
+    return run_daily(spark, rec, first, last, f"{base}/table", f"{base}/state")

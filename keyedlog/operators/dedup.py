@@ -64,45 +64,54 @@ def first_write_wins(writes: DataFrame, ttl_ms: int | None = None, *, ttl_col: s
     if not width or width <= 0:
         raise ValueError("TTL and bucket width must be positive")
     ttl = F.lit(ttl_ms) if ttl_col is None else F.col(ttl_col)
-    max_ttl = ttl_ms if ttl_col is None else None
 
-    staged = stage(
-        writes.select(*keys, *_ORDER_FIELDS, *carried)
-        .withColumn("_bucket", F.floor(F.col("write_ms") / F.lit(width))),
-        "writes", partition_by=["_bucket"])
+    bucketed = (writes.select(*keys, *_ORDER_FIELDS, *carried)
+                .withColumn("_bucket", F.floor(F.col("write_ms") / F.lit(width))))
+    spans = bucketed.agg(F.min("_bucket"), F.max("_bucket"),
+                         F.max(ttl) if ttl_col else F.lit(ttl_ms)).first()
+    if spans[0] is None:
+        return bucketed.drop("_bucket").limit(0).withColumn("expires_ms", F.lit(None).cast("bigint"))
+    max_ttl = spans[2] or width
+    if spans[0] == spans[1]:
+        # One bucket: a single step, no staging and no lineage to cut.
+        return _step(bucketed.drop("_bucket"), [], seed, keys, ttl, spans[0] * width,
+                     smallest_per_key).withColumn("expires_ms", F.col("write_ms") + ttl)
+
+    staged = stage(bucketed, "writes", partition_by=["_bucket"])
     buckets = sorted(r[0] for r in staged.select("_bucket").distinct().collect())
-    if max_ttl is None and buckets:
-        max_ttl = staged.agg(F.max(ttl_col)).first()[0] or width
-
     accepted: list[tuple[int, DataFrame]] = []
-    for b in buckets:
+    for i, b in enumerate(buckets):
         lo = b * width
-        in_force = [acc.select(*keys, (F.col("write_ms") + ttl).alias("blocked_until"))
-                    for j, acc in accepted if (j + 1) * width + max_ttl >= lo]
-        if seed is not None:
-            in_force.append(seed.select(*keys, "blocked_until"))
-        bucket_writes = staged.where(F.col("_bucket") == F.lit(b)).drop("_bucket")
-        if in_force:
-            expiry = in_force[0]
-            for extra in in_force[1:]:
-                expiry = expiry.unionByName(extra)
-            expiry = (expiry.where(F.col("blocked_until") >= F.lit(lo))
-                      .groupBy(*keys).agg(F.max("blocked_until").alias("blocked_until")))
-            bucket_writes = (bucket_writes.join(expiry, keys, "left")
-                             .where(F.col("blocked_until").isNull()
-                                    | (F.col("write_ms") > F.col("blocked_until")))
-                             .drop("blocked_until"))
-        accepted.append((b, cut_lineage(smallest_per_key(bucket_writes))))
-
-    if not accepted:
-        empty = staged.drop("_bucket").limit(0)
-        return empty.withColumn("expires_ms", F.lit(None).cast("bigint"))
+        in_force = [acc for j, acc in accepted if (j + 1) * width + max_ttl >= lo]
+        step = _step(staged.where(F.col("_bucket") == F.lit(b)).drop("_bucket"), in_force, seed, keys,
+                     ttl, lo, smallest_per_key)
+        accepted.append((b, step if i == len(buckets) - 1 else cut_lineage(step)))
+
     out = accepted[0][1]
     for _, acc in accepted[1:]:
         out = out.unionByName(acc)
     return out.withColumn("expires_ms", F.col("write_ms") + ttl)
 
 
+def _step(bucket_writes: DataFrame, in_force: list[DataFrame], seed: DataFrame | None,
+          keys: list[str], ttl, lo: int, smallest_per_key) -> DataFrame:
+    """Accepted writes of one bucket given the accepted writes still in force and the seed."""
+    blockers = [acc.select(*keys, (F.col("write_ms") + ttl).alias("blocked_until")) for acc in in_force]
+    if seed is not None:
+        blockers.append(seed.select(*keys, "blocked_until"))
+    if blockers:
+        expiry = blockers[0]
+        for extra in blockers[1:]:
+            expiry = expiry.unionByName(extra)
+        expiry = (expiry.where(F.col("blocked_until") >= F.lit(lo))
+                  .groupBy(*keys).agg(F.max("blocked_until").alias("blocked_until")))
+        bucket_writes = (bucket_writes.join(expiry, keys, "left")
+                         .where(F.col("blocked_until").isNull()
+                                | (F.col("write_ms") > F.col("blocked_until")))
+                         .drop("blocked_until"))
+    return smallest_per_key(bucket_writes)
+
+
 def seed_from_expiry(table: DataFrame, key_col: str, expires_col: str,
                      group_cols: Sequence[str] = ()) -> DataFrame:
     """Seed rows (``group_cols + key, blocked_until``) from a table of live values; NULL expiry

@@ -341,3 +341,247 @@ def dedup_incremental_daily(spark: SparkSession, root: str) -> DataFrame:
         last = bounds[1] // 86_400_000 * 86_400_000
     base = scratch_path(spark, "daily")
     return run_daily(spark, rec, first, last, f"{base}/table", f"{base}/state")
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ----------------------
+# Each constant states independently what the job of the same name returns, for tests.
+
+
+REDELIVERED_RECORDS_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM records GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+"""
+
+PARTITION_OFFSET_BOUNDS_SQL = """
+WITH p AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM records)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") + 1 AS end_offset,
+       count(*) AS messages, timezone('UTC', min("timestamp")) AS first_ts,
+       timezone('UTC', max("timestamp")) AS last_ts
+FROM p GROUP BY topic, "partition"
+"""
+
+BATCH_OFFSET_RANGES_SQL = """
+WITH p AS (SELECT DISTINCT topic, "partition", "offset",
+                  CAST(timezone('UTC', "timestamp") AS DATE) AS batch_day FROM records)
+SELECT batch_day, topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset,
+       count(*) AS messages
+FROM p GROUP BY batch_day, topic, "partition"
+"""
+
+OFFSET_GAPS_SQL = """
+WITH p AS (SELECT DISTINCT topic, "partition", "offset" FROM records),
+n AS (SELECT topic, "partition", "offset" AS a,
+             lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS b FROM p)
+SELECT topic, "partition", a + 1 AS gap_from, b AS gap_until, b - a - 1 AS missing
+FROM n WHERE b > a + 1
+"""
+
+LATE_RECORDS_SQL = """
+WITH p AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM records),
+m AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM p)
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
+       (epoch_us(prior_max) - epoch_us("timestamp")) // 1000 AS lateness_ms
+FROM m WHERE "timestamp" < prior_max
+"""
+
+GROUP_POSITIONS_SQL = """
+WITH c AS (SELECT DISTINCT group_id, topic, "partition", "offset", commit_ts FROM group_commits),
+r AS (SELECT *, max("offset") OVER (PARTITION BY group_id, topic, "partition") AS max_offset,
+             row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                ORDER BY commit_ts DESC, "offset" DESC) AS rn FROM c)
+SELECT group_id, topic, "partition", "offset", timezone('UTC', commit_ts) AS commit_ts, max_offset
+FROM r WHERE rn = 1
+"""
+
+CONSUMER_GROUP_LAG_SQL = """
+WITH c AS (SELECT DISTINCT group_id, topic, "partition", "offset", commit_ts FROM group_commits),
+pos AS (SELECT group_id, topic, "partition", "offset" AS position FROM (
+          SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                       ORDER BY commit_ts DESC, "offset" DESC) AS rn FROM c) WHERE rn = 1),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS log_end FROM records GROUP BY topic, "partition"),
+offs AS (SELECT DISTINCT topic, "partition", "offset" FROM records)
+SELECT p.group_id, p.topic, p."partition", p.position, e.log_end, e.log_end - p.position AS lag_offsets,
+       (SELECT count(*) FROM offs o WHERE o.topic = p.topic AND o."partition" = p."partition"
+                                      AND o."offset" >= p.position) AS lag_messages
+FROM pos p LEFT JOIN ends e ON e.topic = p.topic AND e."partition" = p."partition"
+"""
+
+GROUP_COMMIT_ANOMALIES_SQL = """
+WITH c AS (SELECT DISTINCT group_id, topic, "partition", "offset", commit_ts FROM group_commits),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS log_end FROM records GROUP BY topic, "partition"),
+x AS (SELECT c.*, e.log_end,
+             (SELECT max(d."offset") FROM c d WHERE d.group_id = c.group_id AND d.topic = c.topic
+                 AND d."partition" = c."partition" AND d.commit_ts < c.commit_ts) AS prior_max
+      FROM c LEFT JOIN ends e ON e.topic = c.topic AND e."partition" = c."partition")
+SELECT group_id, topic, "partition", "offset", timezone('UTC', commit_ts) AS commit_ts, 'regressed' AS issue
+FROM x WHERE "offset" < prior_max
+UNION ALL
+SELECT group_id, topic, "partition", "offset", timezone('UTC', commit_ts) AS commit_ts, 'beyond_end' AS issue
+FROM x WHERE "offset" > log_end
+"""
+
+_RECORD_OUT = """topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timestamp_type,
+       "key", "value\""""
+
+SUBSCRIBE_TOPICS_SQL = f"""
+SELECT DISTINCT {_RECORD_OUT}
+FROM records
+WHERE topic IN (SELECT unnest(string_split('pay.events, ship.events,Geo.Pings,acct.changes,', ',')))
+"""
+
+START_EARLIEST_SQL = f"""
+SELECT DISTINCT {_RECORD_OUT}
+FROM records
+WHERE topic IN (SELECT unnest(string_split(topics, ',')) FROM job_configs WHERE job_id = 2)
+"""
+
+START_LATEST_SQL = f"""
+WITH ends AS (
+  SELECT topic, "partition",
+         coalesce(max(CASE WHEN "timestamp" < TIMESTAMPTZ '2026-03-16 00:00:00+00' THEN "offset" END) + 1,
+                  min("offset")) AS start_offset
+  FROM records GROUP BY topic, "partition")
+SELECT DISTINCT {_RECORD_OUT.replace('topic, "partition", "offset"', 'r.topic, r."partition", r."offset"')}
+FROM records r JOIN ends e ON e.topic = r.topic AND e."partition" = r."partition"
+WHERE r."offset" >= e.start_offset
+"""
+
+RESUME_COMMITTED_SQL = f"""
+WITH c AS (SELECT DISTINCT topic, "partition", "offset", commit_ts FROM group_commits
+           WHERE group_id = 'dedup-main'),
+pos AS (SELECT topic, "partition", "offset" AS position FROM (
+          SELECT *, row_number() OVER (PARTITION BY topic, "partition"
+                                       ORDER BY commit_ts DESC, "offset" DESC) AS rn FROM c) WHERE rn = 1)
+SELECT DISTINCT {_RECORD_OUT.replace('topic, "partition", "offset"', 'r.topic, r."partition", r."offset"')}
+FROM records r JOIN pos p ON p.topic = r.topic AND p."partition" = r."partition"
+WHERE r.topic IN ('ord.events', 'pay.events', 'ship.events') AND r."offset" >= p.position
+"""
+
+LAUNCH_ARGS_CHECK_SQL = """
+WITH pieces AS (
+  SELECT job_id, start_type, unnest(string_split(topics, ',')) AS topic_name FROM job_configs),
+counted AS (
+  SELECT job_id, start_type, topic_name, count(*) AS n FROM pieces WHERE topic_name <> ''
+  GROUP BY job_id, start_type, topic_name),
+known AS (SELECT DISTINCT topic FROM records)
+SELECT job_id, topic_name,
+       CASE start_type WHEN 0 THEN 'earliest' WHEN 1 THEN 'offsets' WHEN 2 THEN 'latest' ELSE 'committed' END
+         AS start_mode,
+       k.topic IS NOT NULL AS "exists",
+       array_to_string(list_sort(list_filter([
+         CASE WHEN regexp_matches(topic_name, '^\\s|\\s$') THEN 'space' END,
+         CASE WHEN n > 1 THEN 'repeated' END,
+         CASE WHEN k.topic IS NULL THEN 'unknown' END], lambda x: x IS NOT NULL)), ',') AS issues
+FROM counted LEFT JOIN known k ON k.topic = counted.topic_name
+"""
+
+_NEWEST_CELLS = """
+newest AS (
+  SELECT table_name, row_key, family, qualifier, val, epoch_us(write_ts) // 1000 AS write_ms, ttl_ms,
+         CASE WHEN ttl_ms IS NULL THEN NULL ELSE epoch_us(write_ts) // 1000 + ttl_ms END AS expires_ms
+  FROM (SELECT DISTINCT * FROM store_cells)
+  QUALIFY row_number() OVER (PARTITION BY table_name, row_key, family, qualifier
+                             ORDER BY write_ts DESC) = 1)"""
+
+CELL_LATEST_VERSIONS_SQL = f"""
+WITH {_NEWEST_CELLS}
+SELECT table_name, row_key, family, qualifier, val, write_ms, expires_ms FROM newest
+WHERE expires_ms IS NULL OR expires_ms >= 1772323200000
+"""
+
+_TTL = """CASE WHEN timeout > 0 THEN timeout * CASE time_unit WHEN 'DAYS' THEN 86400000 WHEN 'HOURS' THEN 3600000
+          WHEN 'MINUTES' THEN 60000 WHEN 'SECONDS' THEN 1000 WHEN 'MILLISECONDS' THEN 1 END END"""
+
+KV_EXPIRE_SQL = f"""
+WITH w AS (SELECT call_id, epoch_us(call_ts) // 1000 AS call_ms, {_TTL} AS ttl_ms
+           FROM store_calls WHERE op IN ('set', 'set_if_absent'))
+SELECT call_id, ttl_ms, call_ms + ttl_ms AS expires_ms,
+       call_ms <= 1773619200000 AND (ttl_ms IS NULL OR call_ms + ttl_ms >= 1773619200000) AS live_at_cut
+FROM w
+"""
+
+KV_GET_SQL = f"""
+WITH {_NEWEST_CELLS},
+g AS (SELECT call_id, table_name, row_key, epoch_us(call_ts) // 1000 AS call_ms FROM store_calls WHERE op = 'get')
+SELECT g.call_id, g.row_key, n.qualifier, n.val
+FROM g LEFT JOIN newest n ON n.table_name = g.table_name AND n.row_key = g.row_key AND n.family = 'i'
+                         AND (n.expires_ms IS NULL OR g.call_ms <= n.expires_ms)
+"""
+
+KV_EXISTS_SQL = f"""
+WITH {_NEWEST_CELLS},
+e AS (SELECT call_id, table_name, row_key, epoch_us(call_ts) // 1000 AS call_ms FROM store_calls
+      WHERE op = 'exists')
+SELECT e.call_id, e.row_key,
+       EXISTS (SELECT 1 FROM newest n WHERE n.table_name = e.table_name AND n.row_key = e.row_key
+               AND (n.expires_ms IS NULL OR e.call_ms <= n.expires_ms)) AS present
+FROM e
+"""
+
+KV_DELETE_SQL = """
+SELECT DISTINCT c.table_name, c.row_key, c.family, c.qualifier, c.val, epoch_us(c.write_ts) // 1000 AS write_ms,
+       c.ttl_ms
+FROM store_cells c
+WHERE NOT EXISTS (SELECT 1 FROM store_calls d WHERE d.op = 'delete' AND d.row_key IS NOT NULL AND d.row_key <> ''
+                  AND d.table_name = c.table_name AND d.row_key = c.row_key)
+"""
+
+KV_SET_SQL = f"""
+WITH {_NEWEST_CELLS},
+stored AS (SELECT table_name, row_key, val, write_ms, expires_ms, -1 AS seq FROM newest
+           WHERE family = 'i' AND qualifier = 'i'),
+sets AS (SELECT table_name, row_key, val, epoch_us(call_ts) // 1000 AS write_ms,
+                epoch_us(call_ts) // 1000 + ({_TTL}) AS expires_ms, call_id AS seq
+         FROM store_calls WHERE op = 'set' AND row_key IS NOT NULL AND row_key <> '' AND val IS NOT NULL),
+latest AS (SELECT * FROM (SELECT * FROM stored UNION ALL SELECT * FROM sets)
+           QUALIFY row_number() OVER (PARTITION BY table_name, row_key ORDER BY write_ms DESC, seq DESC) = 1)
+SELECT table_name, row_key, val, write_ms, expires_ms FROM latest
+WHERE expires_ms IS NULL OR expires_ms >= 1774915200000
+"""
+
+KV_SET_IF_ABSENT_SQL = f"""
+WITH {_NEWEST_CELLS},
+live AS (SELECT table_name, row_key FROM newest WHERE family = 'i' AND qualifier = 'i'
+         AND (expires_ms IS NULL OR expires_ms >= 1772323200000)),
+c AS (SELECT call_id, call_ts, table_name, row_key, val,
+             row_key IS NOT NULL AND row_key <> '' AND val IS NOT NULL AS usable
+      FROM store_calls WHERE op = 'set_if_absent'),
+firsts AS (SELECT call_id FROM c WHERE usable
+           QUALIFY row_number() OVER (PARTITION BY table_name, row_key ORDER BY call_ts, call_id) = 1)
+SELECT c.call_id, c.table_name, c.row_key,
+       c.call_id IN (SELECT call_id FROM firsts) AND NOT EXISTS (
+         SELECT 1 FROM live l WHERE l.table_name = c.table_name AND l.row_key = c.row_key) AS applied
+FROM c
+"""
+
+PROCESS_PARTITIONS_SQL = """
+WITH p AS (SELECT DISTINCT CAST(timezone('UTC', "timestamp") AS DATE) AS batch_day, topic, "partition", "offset"
+           FROM records)
+SELECT batch_day, topic, "partition", count(*) AS messages_in, sum("offset" % 3) AS rows_out
+FROM p GROUP BY batch_day, topic, "partition"
+"""
+
+REFERENCE_SQL = {
+    "redelivered_records": REDELIVERED_RECORDS_SQL,
+    "partition_offset_bounds": PARTITION_OFFSET_BOUNDS_SQL,
+    "batch_offset_ranges": BATCH_OFFSET_RANGES_SQL,
+    "offset_gaps": OFFSET_GAPS_SQL,
+    "late_records": LATE_RECORDS_SQL,
+    "group_positions": GROUP_POSITIONS_SQL,
+    "consumer_group_lag": CONSUMER_GROUP_LAG_SQL,
+    "group_commit_anomalies": GROUP_COMMIT_ANOMALIES_SQL,
+    "subscribe_topics": SUBSCRIBE_TOPICS_SQL,
+    "start_earliest": START_EARLIEST_SQL,
+    "start_latest": START_LATEST_SQL,
+    "resume_committed": RESUME_COMMITTED_SQL,
+    "launch_args_check": LAUNCH_ARGS_CHECK_SQL,
+    "cell_latest_versions": CELL_LATEST_VERSIONS_SQL,
+    "kv_expire": KV_EXPIRE_SQL,
+    "kv_get": KV_GET_SQL,
+    "kv_exists": KV_EXISTS_SQL,
+    "kv_delete": KV_DELETE_SQL,
+    "kv_set": KV_SET_SQL,
+    "kv_set_if_absent": KV_SET_IF_ABSENT_SQL,
+    "process_partitions": PROCESS_PARTITIONS_SQL,
+}

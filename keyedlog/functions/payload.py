@@ -84,36 +84,44 @@ def ts_literal(ms: int) -> Column:
     return F.timestamp_millis(F.lit(ms))
 
 
-def top_level_fields(body: Column) -> Column:
-    """Array of ``struct(field, value, type)`` for the top-level fields of a JSON object body.
+FIELDS_TYPE = "array<struct<field:string,value:string,type:string>>"
+
+
+def with_top_level_fields(df: DataFrame, body: Column, out: str = "fields") -> DataFrame:
+    """Add ``out``: array of ``struct(field, value, type)`` for the top-level fields of a body.
 
     Fields are in body order; a repeated name appears once, at its first position, with its
     last value.  ``value`` is the text rendering of ``extract_fields`` (NULL for JSON null) and
     ``type`` one of array, boolean, null, number, object, string.  NULL when the body is not one
     JSON object.
+
+    The body is parsed twice (values as text, and as variants for their JSON type) in a
+    projection of its own; the field arrays are built in the next one, so the parsers run once
+    per row rather than once per reference inside the array lambdas.
     """
-    as_text = F.from_json(body, "map<string,string>", JSON_OPTIONS)
-    as_variant = F.from_json(body, "map<string,variant>", JSON_OPTIONS)
-    keys = F.map_keys(as_text)
-    vals = F.map_values(as_text)
-    types = F.transform(F.map_values(as_variant), _variant_type)
-    rkeys = F.reverse(keys)
-    rvals = F.reverse(vals)
-    rtypes = F.reverse(types)
+    parsed = (df.withColumn("_tf_obj", looks_like_object(body))
+              .withColumn("_tf_text", F.from_json(body, "map<string,string>", JSON_OPTIONS))
+              .withColumn("_tf_var", F.from_json(body, "map<string,variant>", JSON_OPTIONS)))
+    arrays = parsed.select(
+        "*", F.map_keys("_tf_text").alias("_tf_k"), F.map_values("_tf_text").alias("_tf_v"),
+        F.transform(F.map_values("_tf_var"), _variant_type).alias("_tf_t"))
+    keys, vals, types = F.col("_tf_k"), F.col("_tf_v"), F.col("_tf_t")
+    rkeys, rvals, rtypes = F.reverse(keys), F.reverse(vals), F.reverse(types)
     n = F.size(keys)
     idx = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
+
+    def last_of(arr, i):
+        return F.element_at(arr, F.array_position(rkeys, F.element_at(keys, i)).cast("int"))
+
     entries = F.transform(idx, lambda i: F.struct(
-        F.element_at(keys, i).alias("field"),
-        F.element_at(rvals, F.array_position(rkeys, F.element_at(keys, i)).cast("int")).alias("value"),
-        F.element_at(rtypes, F.array_position(rkeys, F.element_at(keys, i)).cast("int")).alias("type"),
-        i.alias("pos"),
-    ))
+        F.element_at(keys, i).alias("field"), last_of(rvals, i).alias("value"),
+        last_of(rtypes, i).alias("type"), i.alias("pos")))
     firsts = F.filter(entries, lambda e: F.array_position(keys, e["field"]) == e["pos"])
     dedup = F.transform(firsts, lambda e: F.struct(e["field"].alias("field"), e["value"].alias("value"),
                                                    e["type"].alias("type")))
-    ok = looks_like_object(body) & as_text.isNotNull()
-    return F.when(ok & (n > 0), dedup).when(ok, F.array().cast(
-        "array<struct<field:string,value:string,type:string>>"))
+    ok = F.col("_tf_obj") & F.col("_tf_text").isNotNull()
+    fields = F.when(ok & (n > 0), dedup).when(ok, F.array().cast(FIELDS_TYPE))
+    return arrays.withColumn(out, fields).drop("_tf_obj", "_tf_text", "_tf_var", "_tf_k", "_tf_v", "_tf_t")
 
 
 def _variant_type(v: Column) -> Column:

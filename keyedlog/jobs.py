@@ -274,7 +274,7 @@ def approx_lateness_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_body_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     rec = read_records(spark, root).where(F.col("value").isNotNull())
-    sizes = rec.select(*POSITION, F.octet_length("value").alias("bytes")).dropDuplicates(POSITION)
+    sizes = rec.select(*POSITION, F.octet_length("value").alias("bytes")).distinct()
     q = reports.approx_quantiles(sizes, "topic", "bytes", [0.5, 0.95, 0.99],
                                  ["p50_bytes", "p95_bytes", "p99_bytes"])
     return q.select("topic", F.col("_n").alias("messages"), "p50_bytes", "p95_bytes", "p99_bytes",

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyedlog.functions.payload import (audit_line, decode_utf8, position_key, render_object,
-                                        top_level_fields, with_id_val, write_ms)
+                                        with_id_val, with_top_level_fields, write_ms)
 from keyedlog.schemas import POSITION
 
 
 def distinct_positions(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); redelivered copies are identical, so any one stays."""
-    return records.dropDuplicates(POSITION)
+    """One row per (topic, partition, offset).
+
+    Redelivered copies are identical rows, so a plain ``distinct`` removes them: a hash
+    aggregation on every column, partially aggregated before its shuffle (``dropDuplicates`` on
+    the position would need a sort aggregate because of the binary body).
+    """
+    return records.distinct()
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -34,7 +39,7 @@ def validate_messages(records: DataFrame) -> DataFrame:
     """
     parsed = with_id_val(records.select("topic", "partition", "offset", "value")).select(
         "topic", "partition", "offset", "id", "val", "reason")
-    return parsed.dropDuplicates(POSITION)
+    return parsed.distinct()
 
 
 def valid_writes(records: DataFrame, distinct: bool = True) -> DataFrame:
@@ -47,7 +52,7 @@ def valid_writes(records: DataFrame, distinct: bool = True) -> DataFrame:
     writes = parsed.where(F.col("reason").isNull()).select(
         F.col("id").alias("key"), "val", write_ms("timestamp").alias("write_ms"),
         "topic", "partition", "offset")
-    return writes.dropDuplicates(POSITION) if distinct else writes
+    return writes.distinct() if distinct else writes
 
 
 def quarantine(records: DataFrame) -> DataFrame:
@@ -55,22 +60,24 @@ def quarantine(records: DataFrame) -> DataFrame:
     parsed = with_id_val(records.select("topic", "partition", "offset", "timestamp", "value"))
     bad = parsed.where(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", "timestamp", "reason", decode_utf8("value").alias("body"))
-    return bad.dropDuplicates(POSITION)
+    return bad.distinct()
 
 
 def payload_fields(records: DataFrame) -> DataFrame:
     """One row per (position, top-level field) of object bodies, with text value and JSON type."""
-    body = decode_utf8("value")
-    fields = records.select("topic", "partition", "offset", top_level_fields(body).alias("_f"))
-    return fields.dropDuplicates(POSITION).select(
-        "topic", "partition", "offset", F.inline("_f"))
+    once = records.select("topic", "partition", "offset", "value").distinct()
+    fields = with_top_level_fields(once, decode_utf8("value"), "_f")
+    # inline_outer: plain inline makes the optimizer push a size(_f) > 0 filter below the
+    # parse, evaluating the parsers twice.
+    return (fields.select("topic", "partition", "offset", F.inline_outer("_f"))
+            .where(F.col("field").isNotNull()))
 
 
 def message_envelope(records: DataFrame) -> DataFrame:
     """Position key, body re-rendered as compact JSON (NULL if not an object), topic .. timestamp."""
-    body = decode_utf8("value")
-    return records.select(
-        position_key().alias("key"), render_object(top_level_fields(body)).alias("message"),
+    fields = with_top_level_fields(records, decode_utf8("value"), "_f")
+    return fields.select(
+        position_key().alias("key"), render_object(F.col("_f")).alias("message"),
         "topic", "partition", "offset", "timestamp")
 
 
@@ -78,7 +85,9 @@ def format_messages(records: DataFrame) -> DataFrame:
     """The audit line of every distinct message whose body is one JSON object."""
     env = message_envelope(distinct_positions(records.select("topic", "partition", "offset",
                                                              "timestamp", "value")))
-    return env.where(F.col("message").isNotNull()).select(
-        "topic", "partition", "offset",
-        audit_line(F.col("key"), F.col("message"), F.col("topic"), F.col("partition"),
-                   F.col("offset")).alias("line"))
+    line = F.when(F.col("message").isNotNull(), audit_line(
+        F.col("key"), F.col("message"), F.col("topic"), F.col("partition"), F.col("offset")))
+    # The filter sits above a generator so the optimizer cannot push it below the parse and
+    # evaluate the parsers a second time.
+    return (env.select("topic", "partition", "offset", F.explode_outer(F.array(line)).alias("line"))
+            .where(F.col("line").isNotNull()))

@@ -27,7 +27,7 @@ def redelivered(records: DataFrame) -> DataFrame:
 
 def partition_bounds(records: DataFrame) -> DataFrame:
     """Per partition: first offset, end offset (last + 1), distinct offsets and time span."""
-    pos = records.select(*POSITION, "timestamp").dropDuplicates(POSITION)
+    pos = records.select(*POSITION, "timestamp").distinct()
     return pos.groupBy(*TP).agg(
         F.min("offset").alias("first_offset"), (F.max("offset") + 1).alias("end_offset"),
         F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_ts"),
@@ -41,7 +41,7 @@ def log_end(records: DataFrame) -> DataFrame:
 
 def batch_ranges(records: DataFrame) -> DataFrame:
     """Per UTC day (one batch each) and partition: offset range read and distinct messages."""
-    pos = records.select(*POSITION, utc_day("timestamp").alias("batch_day")).dropDuplicates(POSITION)
+    pos = records.select(*POSITION, utc_day("timestamp").alias("batch_day")).distinct()
     return pos.groupBy("batch_day", *TP).agg(
         F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
         F.count(F.lit(1)).alias("messages"))
@@ -75,7 +75,7 @@ def late_records(records: DataFrame, chunk: int = SCAN_CHUNK) -> DataFrame:
     the (few) chunks, and finally a running maximum inside each chunk seeded with the chunks
     before it.
     """
-    pos = records.select(*POSITION, "timestamp").dropDuplicates(POSITION).withColumn(
+    pos = records.select(*POSITION, "timestamp").distinct().withColumn(
         "_chunk", F.floor(F.col("offset") / F.lit(chunk)))
     per_chunk = pos.groupBy(*TP, "_chunk").agg(F.max("timestamp").alias("_cmax"))
     before = F.max("_cmax").over(Window.partitionBy(*TP).orderBy("_chunk")

@@ -19,7 +19,7 @@ def acceptance_summary(records: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per topic and UTC day: messages, invalid, valid, accepted and suppressed counts."""
     checked = validate_messages(records.select("topic", "partition", "offset", "value")).select(
         *POSITION, "reason")
-    days = records.select(*POSITION, utc_day("timestamp").alias("day")).dropDuplicates(POSITION)
+    days = records.select(*POSITION, utc_day("timestamp").alias("day")).distinct()
     flags = accepted.select(*POSITION, F.lit(1).alias("_acc"))
     rows = checked.join(days, POSITION).join(flags, POSITION, "left")
     out = rows.groupBy("topic", "day").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyedlog.functions.payload import utc_day
-from keyedlog.schemas import POSITION, RECORD, RECORD_COLUMNS
+from keyedlog.schemas import RECORD, RECORD_COLUMNS
 
 ARCHIVE = T.StructType(RECORD.fields + [T.StructField("day", T.DateType())])
 
@@ -32,8 +32,7 @@ def archive_records(records: DataFrame, path: str) -> DataFrame:
     folder read back.
     """
     spark = records.sparkSession
-    fresh = (records.select(*RECORD_COLUMNS).withColumn("day", utc_day("timestamp"))
-             .dropDuplicates(POSITION))
+    fresh = records.select(*RECORD_COLUMNS).withColumn("day", utc_day("timestamp")).distinct()
     if _exists(spark, path):
         done = read_archive(spark, path).select("topic", "day", "partition", "offset")
         fresh = fresh.join(done, ["topic", "day", "partition", "offset"], "left_anti")

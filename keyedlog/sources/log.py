@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keyedlog.functions.payload import ts_literal
 from keyedlog.operators.positions import TP, group_positions
-from keyedlog.schemas import POSITION, RECORD_COLUMNS
+from keyedlog.schemas import RECORD_COLUMNS
 
 START_MODES = {0: "earliest", 1: "offsets", 2: "latest"}
 
@@ -42,8 +42,8 @@ def start_mode(start_type: Column) -> Column:
 
 
 def one_copy(records: DataFrame) -> DataFrame:
-    """A log holds each position once; redelivered copies in an archive collapse to one."""
-    return records.select(*RECORD_COLUMNS).dropDuplicates(POSITION)
+    """A log holds each position once; redelivered copies (identical rows) collapse to one."""
+    return records.select(*RECORD_COLUMNS).distinct()
 
 
 def subscribe(records: DataFrame, topics: str) -> DataFrame:

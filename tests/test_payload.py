@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from keyedlog.functions.payload import render_object, top_level_fields, with_id_val
+from keyedlog.functions.payload import render_object, with_id_val, with_top_level_fields
 from keyedlog.operators.messages import decode_records, format_messages, message_envelope
 
 # Made-up message bodies covering the legal variants and every rejection reason.
@@ -65,11 +65,12 @@ def test_invalid_utf8_is_replaced_per_maximal_subpart(spark):
 def test_top_level_fields_keep_body_order_and_last_value(spark):
     body = '{"b": 1, "a": "x", "b": [1, {"z": 2, "y": null}], "n": null, "t": true, "f": 2.50}'
     df = spark.createDataFrame([(body,)], "body string")
-    fields = df.select(F.inline(top_level_fields(F.col("body")))).collect()
+    parsed = with_top_level_fields(df, F.col("body"), "f")
+    fields = parsed.select(F.inline("f")).collect()
     assert [tuple(r) for r in fields] == [
         ("b", '[1,{"z":2,"y":null}]', "array"), ("a", "x", "string"), ("n", None, "null"),
         ("t", "true", "boolean"), ("f", "2.5", "number")]
-    rendered = df.select(render_object(top_level_fields(F.col("body")))).first()[0]
+    rendered = parsed.select(render_object(F.col("f"))).first()[0]
     assert rendered == '{"b":[1,{"z":2,"y":null}],"a":"x","n":null,"t":true,"f":2.5}'
 
 

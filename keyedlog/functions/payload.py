@@ -43,23 +43,29 @@ def with_id_val(df: DataFrame, value_col: str = "value") -> DataFrame:
 
     ``reason`` is NULL when the message can become a write, otherwise the first of
     :data:`REASONS` that applies.
+
+    The body is decoded once and parsed once per row.  The parsed fields come out of a one-row
+    ``inline_outer``: the optimizer pushes filters (say ``reason IS NULL``) through projections
+    by substituting their expressions, which would parse every body again inside the filter and
+    below any preceding shuffle; it cannot push them below a generator whose output they read.
     """
-    body = decode_utf8(value_col)
-    parsed = parse_id_val(body)
-    is_object = looks_like_object(body) & parsed["_corrupt_record"].isNull()
-    id_ = F.when(is_object, parsed["id"])
-    val = F.when(is_object, parsed["val"])
     raw = F.col(value_col)
+    decoded = df.withColumn("_body", decode_utf8(value_col))
+    parsed_row = F.struct(parse_id_val(F.col("_body")).alias("_parsed"),
+                          looks_like_object(F.col("_body")).alias("_head"))
+    parsed = decoded.select("*", F.inline_outer(F.array(parsed_row)))
+    obj = F.col("_head") & F.col("_parsed._corrupt_record").isNull()
+    id_ = F.when(obj, F.col("_parsed.id"))
+    val = F.when(obj, F.col("_parsed.val"))
     reason = (
         F.when(raw.isNull() | (F.octet_length(raw) == 0), F.lit("no_payload"))
-        .when(~is_object, F.lit("malformed"))
+        .when(~obj, F.lit("malformed"))
         .when(id_.isNull(), F.lit("missing_id"))
         .when(id_ == "", F.lit("empty_id"))
         .when(val.isNull(), F.lit("missing_val"))
     )
-    return (df.withColumn("_parsed", parsed).withColumn("_is_object", is_object)
-              .withColumn("id", id_).withColumn("val", val).withColumn("reason", reason)
-              .drop("_parsed", "_is_object"))
+    return (parsed.withColumn("id", id_).withColumn("val", val).withColumn("reason", reason)
+            .drop("_body", "_parsed", "_head"))
 
 
 def write_ms(ts: Column | str = "timestamp") -> Column:

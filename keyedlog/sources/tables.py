@@ -12,9 +12,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Per-row work (JSON parsing) runs in the scan's tasks.  A log stored as a few large
+    unsplittable files would otherwise be parsed by a few cores; a round-robin shuffle of the
+    raw rows is cheaper than that.  Inputs already split into enough tasks are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_records(spark: SparkSession, root: str) -> DataFrame:
-    """The archived message log with the record layout."""
-    return read_table(spark, root, "records")
+    """The archived message log with the record layout, spread over the available cores."""
+    return balanced(read_table(spark, root, "records"))
 
 
 def read_record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -67,11 +67,9 @@ def first_write_wins(writes: DataFrame, ttl_ms: int | None = None, *, ttl_col: s
 
     bucketed = (writes.select(*keys, *_ORDER_FIELDS, *carried)
                 .withColumn("_bucket", F.floor(F.col("write_ms") / F.lit(width))))
-    spans = bucketed.agg(F.min("_bucket"), F.max("_bucket"),
-                         F.max(ttl) if ttl_col else F.lit(ttl_ms)).first()
+    spans = bucketed.agg(F.min("_bucket"), F.max("_bucket")).first()
     if spans[0] is None:
         return bucketed.drop("_bucket").limit(0).withColumn("expires_ms", F.lit(None).cast("bigint"))
-    max_ttl = spans[2] or width
     if spans[0] == spans[1]:
         # One bucket: a single step, no staging and no lineage to cut.
         return _step(bucketed.drop("_bucket"), [], seed, keys, ttl, spans[0] * width,
@@ -79,24 +77,39 @@ def first_write_wins(writes: DataFrame, ttl_ms: int | None = None, *, ttl_col: s
 
     staged = stage(bucketed, "writes", partition_by=["_bucket"])
     buckets = sorted(r[0] for r in staged.select("_bucket").distinct().collect())
-    accepted: list[tuple[int, DataFrame]] = []
+    state = seed.select(*keys, "blocked_until") if seed is not None else None
+    accepted: list[DataFrame] = []
     for i, b in enumerate(buckets):
-        lo = b * width
-        in_force = [acc for j, acc in accepted if (j + 1) * width + max_ttl >= lo]
-        step = _step(staged.where(F.col("_bucket") == F.lit(b)).drop("_bucket"), in_force, seed, keys,
-                     ttl, lo, smallest_per_key)
-        accepted.append((b, step if i == len(buckets) - 1 else cut_lineage(step)))
-
-    out = accepted[0][1]
-    for _, acc in accepted[1:]:
+        step = _step(staged.where(F.col("_bucket") == F.lit(b)).drop("_bucket"),
+                     [] if state is None else [state], None, keys, ttl, b * width, smallest_per_key)
+        if i == len(buckets) - 1:
+            accepted.append(step)
+            break
+        # The expiries in force for the next bucket: the previous ones still running and those
+        # of this bucket's accepted writes, one per key.  They are saved together with the
+        # accepted rows in one checkpoint, so every step's plan has the same small size.
+        nxt = buckets[i + 1] * width
+        blockers = step.select(*keys, (F.col("write_ms") + ttl).alias("blocked_until"))
+        if state is not None:
+            blockers = blockers.unionByName(state)
+        new_state = (blockers.where(F.col("blocked_until") >= F.lit(nxt)).groupBy(*keys)
+                     .agg(F.max("blocked_until").alias("blocked_until")))
+        both = cut_lineage(
+            step.withColumn("_kind", F.lit("accepted")).withColumn("blocked_until", F.lit(None).cast("bigint"))
+            .unionByName(new_state.withColumn("_kind", F.lit("state")), allowMissingColumns=True))
+        accepted.append(both.where(F.col("_kind") == "accepted").drop("_kind", "blocked_until"))
+        state = both.where(F.col("_kind") == "state").select(*keys, "blocked_until")
+
+    out = accepted[0]
+    for acc in accepted[1:]:
         out = out.unionByName(acc)
     return out.withColumn("expires_ms", F.col("write_ms") + ttl)
 
 
 def _step(bucket_writes: DataFrame, in_force: list[DataFrame], seed: DataFrame | None,
           keys: list[str], ttl, lo: int, smallest_per_key) -> DataFrame:
-    """Accepted writes of one bucket given the accepted writes still in force and the seed."""
-    blockers = [acc.select(*keys, (F.col("write_ms") + ttl).alias("blocked_until")) for acc in in_force]
+    """Accepted writes of one bucket given the expiries in force (``keys, blocked_until``)."""
+    blockers = list(in_force)
     if seed is not None:
         blockers.append(seed.select(*keys, "blocked_until"))
     if blockers:

@@ -340,7 +340,10 @@ def dedup_incremental_daily(spark: SparkSession, root: str) -> DataFrame:
         first = bounds[0] // 86_400_000 * 86_400_000
         last = bounds[1] // 86_400_000 * 86_400_000
     base = scratch_path(spark, "daily")
-    return run_daily(spark, rec, first, last, f"{base}/table", f"{base}/state")
+    # The runs read the log from its archive partitioned by topic and day, so each run reads
+    # only its own day.
+    archive = archive_records(rec, f"{base}/archive")
+    return run_daily(spark, archive, first, last, f"{base}/table", f"{base}/state")
 
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) ----------------------

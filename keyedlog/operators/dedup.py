@@ -33,7 +33,8 @@ _ORDER_FIELDS = ["write_ms", "topic", "partition", "offset"]
 
 def first_write_wins(writes: DataFrame, ttl_ms: int | None = None, *, ttl_col: str | None = None,
                      bucket_ms: int | None = None, seed: DataFrame | None = None,
-                     group_cols: Sequence[str] = (), payload_cols: Sequence[str] = ("val",)) -> DataFrame:
+                     group_cols: Sequence[str] = (), payload_cols: Sequence[str] = ("val",),
+                     time_range: tuple[int, int] | None = None) -> DataFrame:
     """Accepted writes of a first-write-wins table.
 
     ``writes`` has ``key``, ``write_ms``, ``topic``, ``partition``, ``offset``, the
@@ -45,6 +46,9 @@ def first_write_wins(writes: DataFrame, ttl_ms: int | None = None, *, ttl_col: s
     ``seed`` (``group_cols + key, blocked_until``) holds values already in the table: a write at
     or before ``blocked_until`` is rejected, as an accepted write would reject it.
 
+    ``time_range`` (smallest, largest ``write_ms``), when the caller knows it, saves the job
+    that would otherwise find the buckets spanned.
+
     Returns the accepted rows with ``expires_ms`` (NULL without TTL).
     """
     keys = [*group_cols, "key"]
@@ -67,7 +71,10 @@ def first_write_wins(writes: DataFrame, ttl_ms: int | None = None, *, ttl_col: s
 
     bucketed = (writes.select(*keys, *_ORDER_FIELDS, *carried)
                 .withColumn("_bucket", F.floor(F.col("write_ms") / F.lit(width))))
-    spans = bucketed.agg(F.min("_bucket"), F.max("_bucket")).first()
+    if time_range is not None:
+        spans = (time_range[0] // width, time_range[1] // width)
+    else:
+        spans = bucketed.agg(F.min("_bucket"), F.max("_bucket")).first()
     if spans[0] is None:
         return bucketed.drop("_bucket").limit(0).withColumn("expires_ms", F.lit(None).cast("bigint"))
     if spans[0] == spans[1]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyedlog.functions.payload import ts_literal
+from keyedlog.functions.payload import ts_literal, utc_day_of_ms
 from keyedlog.operators.dedup import first_write_wins
 from keyedlog.operators.messages import valid_writes
 from keyedlog.schemas import ACCEPTED_COLUMNS, DAY_MS, DEFAULT_TTL_MS
@@ -25,6 +25,9 @@ def run_day(spark: SparkSession, records: DataFrame, day_start_ms: int, table_pa
     day_end_ms = day_start_ms + DAY_MS
     todays = records.where((F.col("timestamp") >= ts_literal(day_start_ms))
                            & (F.col("timestamp") < ts_literal(day_end_ms)))
+    if "day" in records.columns:
+        # An archive partitioned by day: read only that day's folders.
+        todays = todays.where(F.col("day") == utc_day_of_ms(F.lit(day_start_ms)))
     seed = spark.read.schema(STATE).parquet(state_in) if state_in else None
     acc = first_write_wins(valid_writes(todays, distinct=False), ttl_ms, seed=seed).select(*ACCEPTED_COLUMNS)
     out = f"{table_path.rstrip('/')}/day_start_ms={day_start_ms}"

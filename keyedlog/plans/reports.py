@@ -111,11 +111,11 @@ def live_keys_daily(accepted: DataFrame, first_midnight_ms: int, last_midnight_m
     spark = accepted.sparkSession
     first_day = first_midnight_ms // DAY_MS
     last_day = last_midnight_ms // DAY_MS
-    covered = accepted.select(
-        "key", F.explode(F.sequence(
-            F.greatest(F.ceil(F.col("write_ms") / F.lit(DAY_MS)), F.lit(first_day)).cast("bigint"),
-            F.least(F.floor(F.coalesce("expires_ms", F.lit(last_midnight_ms)) / F.lit(DAY_MS)),
-                    F.lit(last_day)).cast("bigint"))).alias("_day"))
+    lo = F.greatest(F.ceil(F.col("write_ms") / F.lit(DAY_MS)), F.lit(first_day)).cast("bigint")
+    hi = F.least(F.floor(F.coalesce("expires_ms", F.lit(last_midnight_ms)) / F.lit(DAY_MS)),
+                 F.lit(last_day)).cast("bigint")
+    covered = (accepted.select("key", lo.alias("_lo"), hi.alias("_hi")).where(F.col("_lo") <= F.col("_hi"))
+               .select("key", F.explode(F.sequence("_lo", "_hi")).alias("_day")))
     counts = covered.groupBy("_day").agg(F.count_distinct("key").alias("live_keys"))
     days = spark.range(first_day, last_day + 1).withColumnRenamed("id", "_day")
     return days.join(counts, "_day", "left").select(

@@ -84,6 +84,8 @@ def first_write_wins(writes: DataFrame, ttl_ms: int | None = None, *, ttl_col: s
 
     staged = stage(bucketed, "writes", partition_by=["_bucket"])
     buckets = sorted(r[0] for r in staged.select("_bucket").distinct().collect())
+    if not buckets:
+        return staged.drop("_bucket").withColumn("expires_ms", F.lit(None).cast("bigint"))
     state = seed.select(*keys, "blocked_until") if seed is not None else None
     accepted: list[DataFrame] = []
     for i, b in enumerate(buckets):

@@ -94,3 +94,11 @@ def test_empty_input(spark):
     assert first_write_wins(df, 10).count() == 0
     with pytest.raises(ValueError):
         first_write_wins(df, 0)
+
+
+def test_known_time_range_with_nothing_due(spark):
+    df = spark.createDataFrame([], SCHEMA)
+    assert first_write_wins(df, 10, time_range=(5, 95)).count() == 0
+    writes = [("a", "x", 7, "t", 0, 0), ("a", "y", 30, "t", 0, 1)]
+    got = accepted(first_write_wins(spark.createDataFrame(writes, SCHEMA), 10, time_range=(7, 30)))
+    assert got == model(writes, 10)

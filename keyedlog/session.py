@@ -9,17 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "keyedlog",
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
     On a cluster, pass the master through spark-submit instead and size
     ``spark.sql.shuffle.partitions`` to the data; AQE coalesces small partitions and splits
-    skewed ones at run time.
+    skewed ones at run time.  ``driver_memory`` only takes effect when this call starts the JVM
+    (in local mode the driver also runs the tasks).
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

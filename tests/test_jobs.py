@@ -59,3 +59,66 @@ def test_daily_increments_equal_backfill(spark, data_dir):
     a = sorted(tuple(r) for r in jobs.dedup_incremental_daily(spark, root).collect())
     b = sorted(tuple(r) for r in jobs.dedup_batch_backfill(spark, root).collect())
     assert a == b
+
+
+def seeded_fold(writes, seed, ttl):
+    by = defaultdict(list)
+    for w in writes:
+        by[w[0]].append(w)
+    out = set()
+    for k, ws in by.items():
+        blocked = seed.get(k)
+        for w in sorted(ws, key=lambda w: (w[2], w[3], w[4], w[5])):
+            if blocked is None or w[2] > blocked:
+                out.add(w)
+                blocked = w[2] + ttl
+    return out
+
+
+def stored_expiries(spark, root):
+    """Newest own-cell expiry per (table, key) of the exported tables, computed row by row."""
+    newest = {}
+    for r in spark.read.parquet(f"{root}/store_cells.parquet").collect():
+        if r.family != "i" or r.qualifier != "i":
+            continue
+        ms = int(r.write_ts.timestamp() * 1000)
+        cur = newest.get((r.table_name, r.row_key))
+        if cur is None or ms > cur[0]:
+            newest[(r.table_name, r.row_key)] = (ms, r.ttl_ms)
+    never = 2 ** 63 - 1
+    return {k: never if ttl is None else ms + ttl for k, (ms, ttl) in newest.items()}
+
+
+def test_into_existing_and_configured_runs_match_model(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    ttl = 864_000_000
+    vw = [tuple(r) for r in valid_writes(read_records(spark, root)).select(
+        "key", "val", "write_ms", "topic", "partition", "offset").collect()]
+    stored = stored_expiries(spark, root)
+    exp = seeded_fold(vw, {k: v for (t, k), v in stored.items() if t == "dedup_main"}, ttl)
+    got = {(r.key, r.val, r.write_ms, r.topic, r.partition, r.offset)
+           for r in jobs.dedup_into_existing_table(spark, root).collect()}
+    assert got == exp
+
+    commits = {}
+    for r in spark.read.parquet(f"{root}/group_commits.parquet").collect():
+        k = (r.group_id, r.topic, r.partition)
+        if k not in commits or (r.commit_ts, r.offset) > commits[k]:
+            commits[k] = (r.commit_ts, r.offset)
+    per_table = defaultdict(dict)
+    for c in sorted(spark.read.parquet(f"{root}/job_configs.parquet").collect(), key=lambda c: c.job_id):
+        names = {x for x in c.topics.split(",") if x}
+        for w in vw:
+            pos = commits.get((c.group_id, w[3], w[4]))
+            read = w[3] in names and (c.start_type == 0 or (
+                c.start_type != 2 and pos is not None and w[5] >= pos[1]))
+            if read and (w[3], w[4], w[5]) not in per_table[c.table_name]:
+                per_table[c.table_name][(w[3], w[4], w[5])] = (c.job_id, w)
+    exp2 = set()
+    for table, msgs in per_table.items():
+        job_of = {w: j for j, w in msgs.values()}
+        acc = seeded_fold(list(job_of), {k: v for (t, k), v in stored.items() if t == table}, ttl)
+        exp2 |= {(table, job_of[w], *w) for w in acc}
+    got2 = {(r.table_name, r.job_id, r.key, r.val, r.write_ms, r.topic, r.partition, r.offset)
+            for r in jobs.configured_job_run(spark, root).collect()}
+    assert got2 == exp2

@@ -29,7 +29,8 @@ def run_day(spark: SparkSession, records: DataFrame, day_start_ms: int, table_pa
         # An archive partitioned by day: read only that day's folders.
         todays = todays.where(F.col("day") == utc_day_of_ms(F.lit(day_start_ms)))
     seed = spark.read.schema(STATE).parquet(state_in) if state_in else None
-    acc = first_write_wins(valid_writes(todays, distinct=False), ttl_ms, seed=seed).select(*ACCEPTED_COLUMNS)
+    acc = first_write_wins(valid_writes(todays, distinct=False), ttl_ms, seed=seed,
+                           time_range=(day_start_ms, day_end_ms - 1)).select(*ACCEPTED_COLUMNS)
     out = f"{table_path.rstrip('/')}/day_start_ms={day_start_ms}"
     acc.write.mode("errorifexists").parquet(out)
     written = spark.read.schema(acc.schema).parquet(out)

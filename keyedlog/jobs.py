@@ -103,27 +103,33 @@ def cell_latest_versions(spark: SparkSession, root: str, at_ms: int = SPAN_START
 
 
 def kv_get(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every logged get call: the row's live family i cells as (qualifier, val) rows."""
     return keyed.kv_get(_cells(spark, root), _calls(spark, root))
 
 
 def kv_exists(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every logged exists call: whether the row has a live cell in any family then."""
     return keyed.kv_exists(_cells(spark, root), _calls(spark, root))
 
 
 def kv_delete(spark: SparkSession, root: str) -> DataFrame:
+    """Cells left after deleting the whole rows named by the logged delete calls."""
     deletes = _calls(spark, root).where(F.col("op") == "delete")
     return keyed.kv_delete(_cells(spark, root), deletes)
 
 
 def kv_expire(spark: SparkSession, root: str, cut_ms: int = MID_SPAN) -> DataFrame:
+    """TTL, expiry and liveness at an instant of every logged write call."""
     return keyed.kv_expire(_calls(spark, root), cut_ms)
 
 
 def kv_set(spark: SparkSession, root: str, as_of_ms: int = SPAN_END) -> DataFrame:
+    """Upsert the logged set calls into the exported tables; live rows at an instant."""
     return keyed.kv_set(_cells(spark, root), _calls(spark, root), as_of_ms)
 
 
 def kv_set_if_absent(spark: SparkSession, root: str, at_ms: int = SPAN_START) -> DataFrame:
+    """Apply all logged set-if-absent calls as one batch without TTL; applied flag per call."""
     return keyed.kv_set_if_absent(_cells(spark, root), _calls(spark, root), at_ms)
 
 
@@ -153,27 +159,33 @@ def store_call_outcomes(spark: SparkSession, root: str) -> DataFrame:
 # ---- per-message projections ------------------------------------------------------------------
 
 def decode_records(spark: SparkSession, root: str) -> DataFrame:
+    """Key and value bytes of every record as UTF-8 text, invalid bytes replaced."""
     return _decode(read_records(spark, root))
 
 
 def extract_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Top-level id and val of every message body as text."""
     return _extract(read_records(spark, root))
 
 
 def parse_json_payload(spark: SparkSession, root: str) -> DataFrame:
+    """Every top-level field of every object body, with its value as text."""
     return payload_fields(read_records(spark, root)).select(
         "topic", "partition", "offset", "field", F.col("value").alias("field_value"))
 
 
 def message_envelope(spark: SparkSession, root: str) -> DataFrame:
+    """Every record as its envelope: position key, body as compact JSON, position, time."""
     return _envelope(read_records(spark, root))
 
 
 def validate_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Per message: id, val and why it cannot become a write (NULL if it can)."""
     return _validate(read_records(spark, root))
 
 
 def format_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The audit line logged for every message with an object body."""
     return _format(read_records(spark, root))
 
 
@@ -195,10 +207,12 @@ def process_partitions(spark: SparkSession, root: str) -> DataFrame:
 # ---- reports ----------------------------------------------------------------------------------
 
 def rejected_message_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected messages per topic and reason with their share of the topic."""
     return reports.rejected_summary(read_records(spark, root))
 
 
 def payload_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic and field: bodies carrying it, JSON nulls, and the JSON types seen."""
     f = payload_fields(read_records(spark, root))
     return f.groupBy("topic", "field").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -207,64 +221,91 @@ def payload_field_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def id_variant_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Ids kept apart byte for byte that differ only in case, outer space or Unicode form."""
     return reports.id_variant_collisions(valid_writes(read_records(spark, root)))
 
 
 def redelivered_records(spark: SparkSession, root: str) -> DataFrame:
+    """Positions delivered more than once, with their number of copies."""
     return positions.redelivered(read_records(spark, root))
 
 
 def offset_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Holes in each partition's offset sequence."""
     return positions.offset_gaps(read_records(spark, root))
 
 
 def late_records(spark: SparkSession, root: str) -> DataFrame:
+    """Messages older than a message at a lower offset of their partition, and by how much."""
     return positions.late_records(read_records(spark, root))
 
 
+def late_beyond_allowance(spark: SparkSession, root: str, allowance_ms: int = 3 * 86_400_000) -> DataFrame:
+    """Messages later than the streaming job's allowed lateness behind their partition's history.
+
+    The streaming dedup job holds writes back until the newest timestamp read, minus the allowed
+    lateness, has passed them; a message further behind may be decided after writes that follow
+    it, so for its key the streamed table can differ from a batch rebuild.  Lateness is measured
+    against earlier offsets of the same partition (a lower bound of the lag behind the whole
+    stream).
+    """
+    late = positions.late_records(read_records(spark, root))
+    return late.where(F.col("lateness_ms") > F.lit(allowance_ms))
+
+
 def dedup_acceptance_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic and day: messages read, rejected, valid, accepted and suppressed."""
     rec = read_records(spark, root)
     return reports.acceptance_summary(rec, accepted_writes(rec))
 
 
 def suppressed_value_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Suppressed writes whose value differs from the value the table kept."""
     rec = read_records(spark, root)
     return reports.suppressed_conflicts(valid_writes(rec), accepted_writes(rec), DEFAULT_TTL_MS)
 
 
 def key_write_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per key: valid and accepted writes, first and last write time, topics."""
     rec = read_records(spark, root)
     return reports.key_history(valid_writes(rec), accepted_writes(rec))
 
 
 def hot_ids_top(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 keys with the most valid writes and their share."""
     return reports.hot_ids_top(valid_writes(read_records(spark, root)), 20)
 
 
 def expiry_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted values expiring per day and the distinct keys among them."""
     return reports.expiry_schedule(accepted_writes(read_records(spark, root)))
 
 
 def live_keys_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Live keys of the table at each midnight of the span."""
     return reports.live_keys_daily(accepted_writes(read_records(spark, root)),
                                    ms("2026-03-02T00:00:00Z"), SPAN_END)
 
 
 def keyed_table_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Keys inserted, expired or replaced between two instants."""
     return reports.table_changes(accepted_writes(read_records(spark, root)),
                                  ms("2026-03-10T00:00:00Z"), ms("2026-03-20T00:00:00Z"))
 
 
 def approx_distinct_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic and day: valid writes and an estimate of distinct keys."""
     return reports.approx_distinct_ids(valid_writes(read_records(spark, root)))
 
 
 def approx_hot_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Heavy-hitter keys found with a bounded-memory summary, with estimated writes."""
     from keyedlog.operators.sketches import heavy_hitters
     return heavy_hitters(valid_writes(read_records(spark, root)), "key", report_share=0.005)
 
 
 def approx_lateness_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic: late messages, estimated lateness quantiles and the maximum."""
     late = positions.late_records(read_records(spark, root))
     q = reports.approx_quantiles(late, "topic", "lateness_ms", [0.5, 0.9, 0.99],
                                  ["p50_ms", "p90_ms", "p99_ms"])
@@ -273,6 +314,7 @@ def approx_lateness_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_body_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic: messages, estimated body-size quantiles and the maximum."""
     rec = read_records(spark, root).where(F.col("value").isNotNull())
     sizes = rec.select(*POSITION, F.octet_length("value").alias("bytes")).distinct()
     q = reports.approx_quantiles(sizes, "topic", "bytes", [0.5, 0.95, 0.99],
@@ -284,45 +326,55 @@ def approx_body_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 # ---- log positions and start modes -------------------------------------------------------------
 
 def partition_offset_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Per partition: offset bounds, distinct messages and time span."""
     return positions.partition_bounds(read_records(spark, root))
 
 
 def batch_offset_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Per daily batch and partition: offset range read and messages."""
     return positions.batch_ranges(read_records(spark, root))
 
 
 def subscribe_topics(spark: SparkSession, root: str,
                      topics: str = "pay.events, ship.events,Geo.Pings,acct.changes,") -> DataFrame:
+    """Messages of a comma-separated topic list, names taken exactly as written."""
     return log.subscribe(read_records(spark, root), topics)
 
 
 def start_earliest(spark: SparkSession, root: str, job_id: int = 2) -> DataFrame:
+    """Messages a configured job reads when it starts from the earliest offsets."""
     return log.subscribe_job(read_records(spark, root), read_table(spark, root, "job_configs"), job_id)
 
 
 def start_latest(spark: SparkSession, root: str, cut_ms: int = MID_SPAN) -> DataFrame:
+    """Messages after each partition's end at a start instant."""
     return log.from_latest(read_records(spark, root), None, cut_ms)
 
 
 def resume_committed(spark: SparkSession, root: str, group_id: str = "dedup-main",
                      topics: str = "ord.events,pay.events,ship.events") -> DataFrame:
+    """Messages a consumer group reads when it resumes at its committed positions."""
     return log.resume_committed(read_records(spark, root), read_table(spark, root, "group_commits"),
                                 group_id, topics)
 
 
 def group_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Each group's committed position per partition and the largest offset committed."""
     return positions.group_positions(read_table(spark, root, "group_commits"))
 
 
 def consumer_group_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How far each group trails the end of each partition, in offsets and messages."""
     return positions.consumer_lag(read_table(spark, root, "group_commits"), read_records(spark, root))
 
 
 def group_commit_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Commits that moved a position backwards or point past the end of the log."""
     return positions.commit_anomalies(read_table(spark, root, "group_commits"), read_records(spark, root))
 
 
 def launch_args_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each job's topic pieces with start mode, existence and issues found."""
     return check_launch_args(read_table(spark, root, "job_configs"), read_records(spark, root))
 
 
@@ -558,6 +610,10 @@ SELECT c.call_id, c.table_name, c.row_key,
 FROM c
 """
 
+LATE_BEYOND_ALLOWANCE_SQL = LATE_RECORDS_SQL.replace(
+    'FROM m WHERE "timestamp" < prior_max',
+    'FROM m WHERE "timestamp" < prior_max AND (epoch_us(prior_max) - epoch_us("timestamp")) // 1000 > 259200000')
+
 PROCESS_PARTITIONS_SQL = """
 WITH p AS (SELECT DISTINCT CAST(timezone('UTC', "timestamp") AS DATE) AS batch_day, topic, "partition", "offset"
            FROM records)
@@ -571,6 +627,7 @@ REFERENCE_SQL = {
     "batch_offset_ranges": BATCH_OFFSET_RANGES_SQL,
     "offset_gaps": OFFSET_GAPS_SQL,
     "late_records": LATE_RECORDS_SQL,
+    "late_beyond_allowance": LATE_BEYOND_ALLOWANCE_SQL,
     "group_positions": GROUP_POSITIONS_SQL,
     "consumer_group_lag": CONSUMER_GROUP_LAG_SQL,
     "group_commit_anomalies": GROUP_COMMIT_ANOMALIES_SQL,

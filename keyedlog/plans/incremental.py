@@ -10,6 +10,7 @@ from keyedlog.functions.payload import ts_literal, utc_day_of_ms
 from keyedlog.operators.dedup import first_write_wins
 from keyedlog.operators.messages import valid_writes
 from keyedlog.schemas import ACCEPTED_COLUMNS, DAY_MS, DEFAULT_TTL_MS
+from keyedlog.session import scratch_scope
 
 STATE = T.StructType([T.StructField("key", T.StringType()), T.StructField("blocked_until", T.LongType())])
 
@@ -29,10 +30,11 @@ def run_day(spark: SparkSession, records: DataFrame, day_start_ms: int, table_pa
         # An archive partitioned by day: read only that day's folders.
         todays = todays.where(F.col("day") == utc_day_of_ms(F.lit(day_start_ms)))
     seed = spark.read.schema(STATE).parquet(state_in) if state_in else None
-    acc = first_write_wins(valid_writes(todays, distinct=False), ttl_ms, seed=seed,
-                           time_range=(day_start_ms, day_end_ms - 1)).select(*ACCEPTED_COLUMNS)
     out = f"{table_path.rstrip('/')}/day_start_ms={day_start_ms}"
-    acc.write.mode("errorifexists").parquet(out)
+    with scratch_scope(spark):
+        acc = first_write_wins(valid_writes(todays, distinct=False), ttl_ms, seed=seed,
+                               time_range=(day_start_ms, day_end_ms - 1)).select(*ACCEPTED_COLUMNS)
+        acc.write.mode("errorifexists").parquet(out)
     written = spark.read.schema(acc.schema).parquet(out)
     carried = written.select("key", F.col("expires_ms").alias("blocked_until"))
     if seed is not None:

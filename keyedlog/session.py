@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
@@ -75,6 +78,33 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
+_scopes = threading.local()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession):
+    """Delete, on exit, the staging folders that :func:`stage` created inside the block.
+
+    For jobs that write their output before the block ends (a micro-batch, a daily run), so
+    that scratch space does not grow with the number of runs.  Only folders created here are
+    removed.
+    """
+    stack = getattr(_scopes, "stack", None)
+    if stack is None:
+        stack = _scopes.stack = []
+    made: list[str] = []
+    stack.append(made)
+    try:
+        yield
+    finally:
+        stack.pop()
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+
+
 def stage(df: DataFrame, label: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet below the checkpoint root and read it back.
 
@@ -83,6 +113,9 @@ def stage(df: DataFrame, label: str, partition_by: list[str] | None = None) -> D
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
+    stack = getattr(_scopes, "stack", None)
+    if stack:
+        stack[-1].append(path)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

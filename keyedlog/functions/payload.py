@@ -50,7 +50,8 @@ def with_id_val(df: DataFrame, value_col: str = "value") -> DataFrame:
     below any preceding shuffle; it cannot push them below a generator whose output they read.
     """
     raw = F.col(value_col)
-    decoded = df.withColumn("_body", decode_utf8(value_col))
+    keep = [c for c in df.columns if c not in ("id", "val", "reason")]
+    decoded = df.select("*", decode_utf8(value_col).alias("_body"))
     parsed_row = F.struct(parse_id_val(F.col("_body")).alias("_parsed"),
                           looks_like_object(F.col("_body")).alias("_head"))
     parsed = decoded.select("*", F.inline_outer(F.array(parsed_row)))
@@ -64,8 +65,7 @@ def with_id_val(df: DataFrame, value_col: str = "value") -> DataFrame:
         .when(id_ == "", F.lit("empty_id"))
         .when(val.isNull(), F.lit("missing_val"))
     )
-    return (parsed.withColumn("id", id_).withColumn("val", val).withColumn("reason", reason)
-            .drop("_body", "_parsed", "_head"))
+    return parsed.select(*keep, id_.alias("id"), val.alias("val"), reason.alias("reason"))
 
 
 def write_ms(ts: Column | str = "timestamp") -> Column:
@@ -105,9 +105,10 @@ def with_top_level_fields(df: DataFrame, body: Column, out: str = "fields") -> D
     projection of its own; the field arrays are built in the next one, so the parsers run once
     per row rather than once per reference inside the array lambdas.
     """
-    parsed = (df.withColumn("_tf_obj", looks_like_object(body))
-              .withColumn("_tf_text", F.from_json(body, "map<string,string>", JSON_OPTIONS))
-              .withColumn("_tf_var", F.from_json(body, "map<string,variant>", JSON_OPTIONS)))
+    keep = [c for c in df.columns if c != out]
+    parsed = df.select("*", looks_like_object(body).alias("_tf_obj"),
+                       F.from_json(body, "map<string,string>", JSON_OPTIONS).alias("_tf_text"),
+                       F.from_json(body, "map<string,variant>", JSON_OPTIONS).alias("_tf_var"))
     arrays = parsed.select(
         "*", F.map_keys("_tf_text").alias("_tf_k"), F.map_values("_tf_text").alias("_tf_v"),
         F.transform(F.map_values("_tf_var"), _variant_type).alias("_tf_t"))
@@ -127,7 +128,7 @@ def with_top_level_fields(df: DataFrame, body: Column, out: str = "fields") -> D
                                                    e["type"].alias("type")))
     ok = F.col("_tf_obj") & F.col("_tf_text").isNotNull()
     fields = F.when(ok & (n > 0), dedup).when(ok, F.array().cast(FIELDS_TYPE))
-    return arrays.withColumn(out, fields).drop("_tf_obj", "_tf_text", "_tf_var", "_tf_k", "_tf_v", "_tf_t")
+    return arrays.select(*keep, fields.alias(out))
 
 
 def _variant_type(v: Column) -> Column:

@@ -116,8 +116,14 @@ def kafka_reader_options(brokers: str, topics: str, start_type: int,
     Spark's Kafka source keeps its own progress in the checkpoint; a restart on the same
     checkpoint resumes where the last committed batch ended, whatever the start mode.
     """
-    opts = {"kafka.bootstrap.servers": brokers, "subscribe": ",".join(split_topics(topics)),
-            "failOnDataLoss": "false"}
+    names = split_topics(topics)
+    opts = {"kafka.bootstrap.servers": brokers, "failOnDataLoss": "false"}
+    if any(n != n.strip() for n in names):
+        # The source trims the names of a plain subscription; an exact pattern keeps them as
+        # written (a name with surrounding spaces matches no real topic).
+        opts["subscribePattern"] = "|".join(r"\Q" + n + r"\E" for n in names)
+    else:
+        opts["subscribe"] = ",".join(names)
     if group_id:
         opts["kafka.group.id"] = group_id
     if start_type == 0:
@@ -130,6 +136,23 @@ def kafka_reader_options(brokers: str, topics: str, start_type: int,
     return opts
 
 
+def read_kafka_stream(spark, brokers: str, topics: str, start_type: int,
+                      offsets: Mapping[str, Mapping[int, int]] | None = None,
+                      group_id: str | None = None, max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """The live log as a stream in the record layout, from Spark's Kafka source.
+
+    ``max_offsets_per_trigger`` bounds each micro-batch, and with it the rows any one
+    partition hands to a per-partition processor.  Needs the spark-sql-kafka package on the
+    classpath.
+    """
+    opts = kafka_reader_options(brokers, topics, start_type, offsets, group_id)
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    raw = spark.readStream.format("kafka").options(**opts).load()
+    return raw.select("key", "value", "topic", "partition", "offset", "timestamp",
+                      F.col("timestampType").alias("timestamp_type"))
+
+
 def seek_map(entries: Iterable[tuple[str, int, int]], spark) -> DataFrame:
     """A small seek map DataFrame from (topic, partition, offset) entries."""
     return spark.createDataFrame(list(entries), "topic string, partition int, offset bigint")

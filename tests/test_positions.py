@@ -68,3 +68,17 @@ def test_heavy_hitters_bounds(spark):
     assert "hot" in got and "warm" in got
     assert abs(got["hot"] - 3000) <= n / 201 and abs(got["warm"] - 300) <= n / 201
     assert all(items.count(k) >= 0.0025 * n for k in got)
+
+
+def test_kafka_reader_options_follow_the_start_mode():
+    from keyedlog.sources.log import kafka_reader_options, split_topics
+
+    assert split_topics("a, b,a,,B,") == ["a", " b", "B"]
+    assert kafka_reader_options("h:1", "a,a,", 0)["startingOffsets"] == "earliest"
+    assert kafka_reader_options("h:1", "a", 2)["startingOffsets"] == "latest"
+    assert kafka_reader_options("h:1", "a", 1, {"a": {0: 23}})["startingOffsets"] == '{"a": {"0": 23}}'
+    assert "startingOffsets" not in kafka_reader_options("h:1", "a", 1, {})
+    assert "startingOffsets" not in kafka_reader_options("h:1", "a", 7, group_id="g")
+    assert kafka_reader_options("h:1", "x,y", 0)["subscribe"] == "x,y"
+    spaced = kafka_reader_options("h:1", "a, b", 0)
+    assert "subscribe" not in spaced and spaced["subscribePattern"] == r"\Qa\E|\Q b\E"

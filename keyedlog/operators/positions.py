@@ -17,6 +17,8 @@ TP = ["topic", "partition"]
 
 # Offsets per chunk of the two-level running-maximum scan.
 SCAN_CHUNK = 1 << 20
+# Commit-time span (one day, in microseconds) per chunk of the same scan over commits.
+COMMIT_CHUNK_US = 86_400_000_000
 
 
 def redelivered(records: DataFrame) -> DataFrame:
@@ -67,25 +69,31 @@ def offset_gaps(records: DataFrame) -> DataFrame:
                          (F.col("_next") - F.col("offset") - 1).alias("missing"))
 
 
-def late_records(records: DataFrame, chunk: int = SCAN_CHUNK) -> DataFrame:
-    """Messages older than some message at a lower offset of the same partition.
+def max_before(df: DataFrame, groups: list[str], order: str, value: str, chunk: int, out: str) -> DataFrame:
+    """Add ``out``: the largest ``value`` among rows of the same group with a smaller ``order``.
 
-    ``prior_max`` is a running maximum over offsets.  It is computed in two levels so no window
-    spans a whole partition: the maximum per chunk of ``chunk`` offsets, a running maximum over
-    the (few) chunks, and finally a running maximum inside each chunk seeded with the chunks
-    before it.
+    A running maximum computed in two levels so that no window spans a whole group: the maximum
+    per chunk of ``chunk`` order units, a running maximum over the (few) chunks, and a running
+    maximum inside each chunk seeded with the chunks before it.  ``order`` is integral; rows
+    with equal ``order`` do not see each other.
     """
-    pos = records.select(*POSITION, "timestamp").distinct().withColumn(
-        "_chunk", F.floor(F.col("offset") / F.lit(chunk)))
-    per_chunk = pos.groupBy(*TP, "_chunk").agg(F.max("timestamp").alias("_cmax"))
-    before = F.max("_cmax").over(Window.partitionBy(*TP).orderBy("_chunk")
+    keyed = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk)))
+    per_chunk = keyed.groupBy(*groups, "_chunk").agg(F.max(value).alias("_cmax"))
+    before = F.max("_cmax").over(Window.partitionBy(*groups).orderBy("_chunk")
                                  .rowsBetween(Window.unboundedPreceding, -1))
     carry = per_chunk.withColumn("_carry", before).drop("_cmax")
-    inner = F.max("timestamp").over(Window.partitionBy(*TP, "_chunk").orderBy("offset")
-                                    .rowsBetween(Window.unboundedPreceding, -1))
-    scanned = pos.withColumn("_inner", inner).join(carry, [*TP, "_chunk"])
-    prior = F.greatest("_inner", "_carry")
-    late = scanned.withColumn("_prior", prior).where(F.col("timestamp") < F.col("_prior"))
+    inner = F.max(value).over(Window.partitionBy(*groups, "_chunk").orderBy(order)
+                              .rangeBetween(Window.unboundedPreceding, -1))
+    scanned = keyed.withColumn("_inner", inner).join(carry, [*groups, "_chunk"])
+    return scanned.withColumn(out, F.greatest("_inner", "_carry")).drop("_chunk", "_inner", "_carry")
+
+
+def late_records(records: DataFrame, chunk: int = SCAN_CHUNK) -> DataFrame:
+    """Messages older than some message at a lower offset of the same partition, with
+    ``lateness_ms`` behind the newest such message."""
+    pos = records.select(*POSITION, "timestamp").distinct()
+    scanned = max_before(pos, TP, "offset", "timestamp", chunk, "_prior")
+    late = scanned.where(F.col("timestamp") < F.col("_prior"))
     return late.select(*POSITION, "timestamp",
                        (F.unix_millis("_prior") - F.unix_millis("timestamp")).alias("lateness_ms"))
 
@@ -115,10 +123,10 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
 
 def commit_anomalies(commits: DataFrame, records: DataFrame) -> DataFrame:
     """Commits that moved a position backwards or point past the end of the log."""
-    c = commits.select("group_id", *TP, "offset", "commit_ts").distinct()
-    earlier = Window.partitionBy("group_id", *TP).orderBy(F.unix_micros("commit_ts")).rangeBetween(
-        Window.unboundedPreceding, -1)
-    c = c.withColumn("_prior", F.max("offset").over(earlier)).join(log_end(records), TP, "left")
+    c = (commits.select("group_id", *TP, "offset", "commit_ts").distinct()
+         .withColumn("_us", F.unix_micros("commit_ts")))
+    c = max_before(c, ["group_id", *TP], "_us", "offset", COMMIT_CHUNK_US, "_prior")
+    c = c.join(log_end(records), TP, "left")
     issues = F.array_compact(F.array(
         F.when(F.col("offset") < F.col("_prior"), F.lit("regressed")),
         F.when(F.col("offset") > F.col("log_end"), F.lit("beyond_end"))))

@@ -82,3 +82,14 @@ def test_kafka_reader_options_follow_the_start_mode():
     assert kafka_reader_options("h:1", "x,y", 0)["subscribe"] == "x,y"
     spaced = kafka_reader_options("h:1", "a, b", 0)
     assert "subscribe" not in spaced and spaced["subscribePattern"] == r"\Qa\E|\Q b\E"
+
+
+def test_max_before_with_ties_and_small_chunks(spark):
+    rng = random.Random(2)
+    rows = [(rng.choice(["g", "h"]), rng.randrange(0, 40), rng.randrange(0, 100)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "grp string, ord bigint, v bigint")
+    for chunk in (1, 3, 1000):
+        got = sorted((r.grp, r.ord, r.v, r.m) for r in positions.max_before(df, ["grp"], "ord", "v", chunk, "m").collect())
+        exp = sorted((g, o, v, max((w for gg, oo, w in rows if gg == g and oo < o), default=None))
+                     for g, o, v in rows)
+        assert got == exp

@@ -53,7 +53,7 @@ def test_delete_removes_whole_rows_only(spark):
 
 
 def model_replay(cells, calls, as_of):
-    """Sequential reference: apply every call in (time, id) order to a dict of cells."""
+    """Sequential model: apply every call in (time, id) order to a dict of cells."""
     state = {}
     for (tb, key, fam, qual, val, wms, ttl) in cells:
         cur = state.setdefault((tb, key), {}).get((fam, qual))

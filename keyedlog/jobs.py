@@ -26,7 +26,7 @@ from keyedlog.plans.dedup_jobs import (accepted_writes, batch_backfill, dedup_in
                                        ttl_what_if as _ttl_what_if)
 from keyedlog.plans.launch import check_launch_args, configured_runs
 from keyedlog.schemas import DEFAULT_TTL_MS, POSITION
-from keyedlog.session import scratch_path
+from keyedlog.session import scratch_path, scratch_scope
 from keyedlog.sources import log
 from keyedlog.sources.archive import archive_records
 from keyedlog.sources.tables import read_records, read_table
@@ -51,16 +51,18 @@ def dedup_batch_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_into_existing_table(spark: SparkSession, root: str, table_name: str = "dedup_main") -> DataFrame:
     """Set-if-absent of the log's writes into an existing exported table; new rows only."""
-    acc = dedup_into_existing(read_records(spark, root), read_table(spark, root, "store_cells"), table_name)
     path = scratch_path(spark, f"append-{table_name}")
-    acc.write.mode("errorifexists").parquet(path)
+    with scratch_scope(spark):
+        acc = dedup_into_existing(read_records(spark, root), read_table(spark, root, "store_cells"), table_name)
+        acc.write.mode("errorifexists").parquet(path)
     return spark.read.schema(acc.schema).parquet(path)
 
 
 def configured_job_run(spark: SparkSession, root: str) -> DataFrame:
     """Run every configured job from its launch arguments into its existing table."""
-    return configured_runs(read_table(spark, root, "job_configs"), read_records(spark, root),
-                           read_table(spark, root, "group_commits"), read_table(spark, root, "store_cells"))
+    with scratch_scope(spark):
+        return configured_runs(read_table(spark, root, "job_configs"), read_records(spark, root),
+                               read_table(spark, root, "group_commits"), read_table(spark, root, "store_cells"))
 
 
 def quarantine_invalid_messages(spark: SparkSession, root: str) -> DataFrame:

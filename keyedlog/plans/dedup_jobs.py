@@ -11,7 +11,7 @@ from keyedlog.operators.cells import newest_versions
 from keyedlog.operators.dedup import first_write_wins, seed_from_expiry
 from keyedlog.operators.messages import valid_writes
 from keyedlog.schemas import ACCEPTED_COLUMNS, DAY_MS, DEFAULT_TTL_MS
-from keyedlog.session import scratch_path, stage
+from keyedlog.session import scratch_path, scratch_scope, stage
 
 
 def accepted_writes(records: DataFrame, ttl_ms: int = DEFAULT_TTL_MS) -> DataFrame:
@@ -33,7 +33,8 @@ def batch_backfill(spark: SparkSession, records: DataFrame, table_path: str | No
     Invalid bodies never become writes; the accepted writes are written as a new snapshot.
     """
     path = table_path or scratch_path(spark, "keyed-table")
-    return write_snapshot(accepted_writes(records, ttl_ms), path)
+    with scratch_scope(spark):
+        return write_snapshot(accepted_writes(records, ttl_ms), path)
 
 
 def stored_values(cells: DataFrame, table_names: Sequence[str] | None = None) -> DataFrame:

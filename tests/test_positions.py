@@ -93,3 +93,18 @@ def test_max_before_with_ties_and_small_chunks(spark):
         exp = sorted((g, o, v, max((w for gg, oo, w in rows if gg == g and oo < o), default=None))
                      for g, o, v in rows)
         assert got == exp
+
+
+def test_late_beyond_allowance_end_to_end(spark, tmp_path):
+    from keyedlog import jobs
+    from keyedlog.schemas import RECORD
+
+    day = dt.timedelta(days=1)
+    t0 = dt.datetime(2026, 3, 10)
+    # A made-up log: offset 2 is 4 days behind offset 1, offset 3 exactly 3 days behind.
+    rows = [(None, b"{}", "t", 0, 0, t0, 0), (None, b"{}", "t", 0, 1, t0 + 5 * day, 0),
+            (None, b"{}", "t", 0, 2, t0 + day, 0), (None, b"{}", "t", 0, 3, t0 + 2 * day, 0),
+            (None, b"{}", "t", 0, 2, t0 + day, 0)]
+    spark.createDataFrame(rows, RECORD).write.parquet(str(tmp_path / "records.parquet"))
+    got = [(r.offset, r.lateness_ms) for r in jobs.late_beyond_allowance(spark, str(tmp_path)).collect()]
+    assert got == [(2, 4 * 86_400_000)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import threading
 import uuid
 from contextlib import contextmanager
@@ -10,18 +11,17 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "keyedlog",
+def build_session(master: str | None = None, shuffle_partitions: int = 8, app_name: str = "keyedlog",
                   checkpoint_dir: str | None = None, driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
-    On a cluster, pass the master through spark-submit instead and size
+    Without ``master`` the session keeps the one that spark-submit or the defaults give.  Size
     ``spark.sql.shuffle.partitions`` to the data; AQE coalesces small partitions and splits
     skewed ones at run time.  ``driver_memory`` only takes effect when this call starts the JVM
     (in local mode the driver also runs the tasks).
     """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -31,6 +31,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
+    if master:
+        builder = builder.master(master)
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
@@ -44,7 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or stage intermediate tables write below it, so the data survives the
-    loss of any executor.  The setting is read from the session and never invented here.
+    loss of any executor.  Only a local session, whose tasks share one disk, gets a temporary
+    folder when the setting is absent.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -52,6 +55,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="keyedlog-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, S3, ...) "
@@ -105,18 +111,20 @@ def scratch_scope(spark: SparkSession):
             p.getFileSystem(conf).delete(p, True)
 
 
-def stage(df: DataFrame, label: str, partition_by: list[str] | None = None) -> DataFrame:
+def stage(df: DataFrame, label: str, partition_by: list[str] | None = None,
+          keep: bool = False) -> DataFrame:
     """Write ``df`` as Parquet below the checkpoint root and read it back.
 
     Unlike :func:`cut_lineage` the staged table is columnar and can be partition-pruned, which
-    is what iterative jobs that read one slice per step need.
+    is what iterative jobs that read one slice per step need.  With ``keep`` the folder outlives
+    the enclosing :func:`scratch_scope`: a job's result, read after the scope has ended.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
     stack = getattr(_scopes, "stack", None)
-    if stack:
+    if stack and not keep:
         stack[-1].append(path)
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

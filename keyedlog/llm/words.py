@@ -108,9 +108,9 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Wo
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
-def word_blocks(column: pa.Array, lower: bool = True) -> Iterator[tuple[int, int, Words]]:
+def word_blocks(column: pa.Array, lower: bool = True, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int, Words]]:
     """First row, end row and words of each block of a text column."""
-    for begin, end, data, offsets in text_blocks(column):
+    for begin, end, data, offsets in text_blocks(column, size):
         yield begin, end, split_words(data, offsets, lower)
 
 

@@ -67,6 +67,12 @@ def bucket_bits(chunks: DataFrame, bytes_per_key: int = 8, keys: int = 1 << 20)
     return min(30, max(4, (total // (bytes_per_key * keys)).bit_length()))
 
 
+def shares(keys: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
+    """Bucket, begin and end of each non-empty bucket's part of sorted keys."""
+    cuts = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=U64) << U64(64 - bits)).tolist()
+    return [(b, i, j) for b, (i, j) in enumerate(zip([0, *cuts], [*cuts, len(keys)], strict=True)) if i < j]
+
+
 def send(chunks: DataFrame, bits: int, find: Callable[..., tuple[np.ndarray, np.ndarray | None]]) -> DataFrame:
     """One row for each bucket of each chunk, with the keys and facts that ``find`` returns for it.
 
@@ -76,8 +82,7 @@ def send(chunks: DataFrame, bits: int, find: Callable[..., tuple[np.ndarray, np.
         for batch in batches:
             for row in batch.to_pylist():
                 keys, facts = find(unpack(row["rows"]), *([row["answers"]] if "answers" in row else []))
-                cuts = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=U64) << U64(64 - bits)).tolist()
-                cuts = [(b, i, j) for b, (i, j) in enumerate(zip([0, *cuts], [*cuts, len(keys)], strict=True)) if i < j]
+                cuts = shares(keys, bits)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([b for b, _, _ in cuts], pa.int32()), pa.array([row["chunk"]] * len(cuts), pa.int64()),
                     pa.array([keys[i:j].tobytes() for _, i, j in cuts], pa.binary()),

@@ -98,11 +98,15 @@ def reduce(sent: DataFrame, answer: Callable[[np.ndarray, np.ndarray | None, np.
     ``answer`` takes all keys and facts of a bucket and the bounds of each sender's share, and
     returns one answer per sender."""
     def run(group: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x.as_py(), U64) for x in group["keys"]]
-        told = None if facts is None else np.concatenate([np.frombuffer(x.as_py(), facts) for x in group["facts"]])
-        bounds = np.cumsum([0, *map(len, keys)])
-        return pa.table({"chunk": group["chunk"], "bucket": group["bucket"],
-                         "answer": pa.array(answer(np.concatenate(keys), told, bounds), pa.binary())})
+        keys, told, bounds = gathered(group, facts)
+        return pa.table({"chunk": group["chunk"], "bucket": group["bucket"], "answer": pa.array(answer(keys, told, bounds), pa.binary())})
     answers = sent.groupBy("bucket").applyInArrow(run, "chunk long, bucket int, answer binary")
     return (answers.where("answer is not null").groupBy("chunk")
             .agg(F.sort_array(F.collect_list(F.struct("bucket", "answer")))["answer"].alias("answers")))
+
+
+def gathered(group: pa.Table, facts: type | None = None) -> tuple[np.ndarray, np.ndarray | None, np.ndarray]:
+    """All keys and facts of a bucket, and the bounds of each sender's share."""
+    keys = [np.frombuffer(x.as_py(), U64) for x in group["keys"]]
+    told = None if facts is None else np.concatenate([np.frombuffer(x.as_py(), facts) for x in group["facts"]])
+    return np.concatenate(keys), told, np.cumsum([0, *map(len, keys)])

@@ -88,6 +88,14 @@ def text_blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int
         begin = end
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hashes of the byte strings ``data[starts[i]:ends[i]]``."""
+    up, down = _Powers.reach(len(data))
+    sums = np.zeros(len(data) + 1, U64)
+    np.cumsum((_LOWER if lower else _CODES)[data] * up[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
     """Words of the rows that ``offsets`` cuts ``data`` into, with A-Z lower-cased on request."""
     n = len(data)
@@ -101,11 +109,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Wo
     closes[offsets[1:][offsets[1:] > 0] - 1] = True
     starts = np.flatnonzero(opens & ~space)
     ends = np.flatnonzero(closes & ~space) + 1
-    up, down = _Powers.reach(n)
-    sums = np.zeros(n + 1, U64)
-    np.cumsum((_LOWER if lower else _CODES)[data] * up[:n], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
+    return Words(data, starts, ends, span_hashes(data, starts, ends, lower), np.searchsorted(starts, offsets))
 
 
 def word_blocks(column: pa.Array, lower: bool = True, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int, Words]]:

@@ -1,14 +1,14 @@
 """Near-duplicate documents by HyperMinHash sketches of their word shingles.
 
-Each document's distinct shingles fall into 128 buckets.  A bucket keeps its smallest hash as a
-register of 16 bits: the count of leading zeros and the ten bits that follow.  Four registers
+Each document's distinct shingles fall into 256 buckets.  A bucket keeps its smallest hash as a
+register of 16 bits: the count of leading zeros and the ten bits that follow.  Six registers
 together are a band, and documents that share a band are candidates.  The share of equal
 registers, corrected for registers that collide by chance, drops candidates far below the wanted
 similarity; the others are confirmed on their full shingle sets.
 
 With few shingles, empty buckets are filled from further rounds of hashing, so that two sets agree
 in a register with a probability equal to their Jaccard similarity, whatever their sizes.  At a
-similarity of 0.75 all 32 bands differ for about five pairs in a million.
+similarity of 0.75 all 42 bands differ for about three pairs in ten thousand, at 0.8 in a million.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyedlog.llm.components import connected_components
-from keyedlog.llm.words import U64, mix, shingle_sets, word_blocks
+from keyedlog.llm.words import U64, mix, sequences, shingle_sets, word_blocks
 from keyedlog.session import scratch_scope, stage
 
-REGISTERS, MANTISSA, ROUNDS = 128, 10, 7
-_TOP = U64(57)
+REGISTERS, PER_BAND, MANTISSA, ROUNDS = 256, 6, 10, 7
+_TOP = U64(56)
 _BOUNDS = np.arange(REGISTERS, dtype=U64) << _TOP
 _SEEDS = mix(np.arange(1, ROUNDS + REGISTERS + 1, dtype=U64) * U64(0x9E3779B97F4A7C15))
 # Chance that two unrelated registers are equal: the same leading zeros (about a third) and mantissa.
@@ -35,14 +35,14 @@ _MARGIN = 5
 
 
 def registers(hashes: np.ndarray) -> np.ndarray:
-    """The 128 registers of a sorted, non-empty set of 64-bit hashes."""
+    """The 256 registers of a sorted, non-empty set of 64-bit hashes."""
     least = np.zeros(REGISTERS, U64)
     empty = np.ones(REGISTERS, bool)
     for r in range(ROUNDS + 1):
         own = np.sort(mix(hashes ^ _SEEDS[r - 1])) if r else hashes
         at = np.searchsorted(own, _BOUNDS)
         fill = empty & (np.append(at[1:], len(own)) > at)
-        least[fill] = own[at[fill]] << U64(7)
+        least[fill] = own[at[fill]] << U64(8)
         empty &= ~fill
         if not empty.any():
             break
@@ -54,22 +54,31 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     return ((zeros << U64(MANTISSA)) | rest).astype(np.uint16)
 
 
+def band_keys(own: np.ndarray) -> np.ndarray:
+    """One hash for every six registers."""
+    return sequences(own.astype(U64), PER_BAND)[:len(own) - PER_BAND + 1:PER_BAND].view(np.int64)
+
+
 def _sketch(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, bands = [], [], []
+            sizes, digests, sketches, bands = [], [], [], []
             for _, _, words in word_blocks(batch.column(1)):
                 for own in shingle_sets(words, k):
                     sizes.append(len(own))
                     if len(own):
                         digests.append(np.array([own.sum(dtype=U64), np.bitwise_xor.reduce(mix(own))]).tobytes())
-                        bands.append(registers(own).view(np.int64))
+                        sketch = registers(own)
+                        sketches.append(sketch.view(np.int64))
+                        bands.append(band_keys(sketch))
                     else:
                         digests.append(None)
+                        sketches.append(None)
                         bands.append(None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "bands"])
+                 pa.array(sketches, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "digest", "sketch", "bands"])
     return run
 
 
@@ -84,7 +93,7 @@ def _full_sets(k: int):
 
 
 def _likeness(a: str, b: str) -> Column:
-    """Jaccard similarity estimated from two documents' bands of four registers each."""
+    """Jaccard similarity estimated from two documents' registers, four to a number."""
     lanes = " + ".join(f"int((x & {0xFFFF << s if s < 48 else -(1 << 48)}) = 0)" for s in (0, 16, 32, 48))
     same = F.expr(f"aggregate(zip_with({a}, {b}, (p, q) -> p ^ q), 0, (n, x) -> n + {lanes})")
     return (same / F.lit(REGISTERS) - _COLLISION) / (1 - _COLLISION)
@@ -94,10 +103,10 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, k: int, pe
     """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
     wanted = percent / 100
     least = wanted - _MARGIN * (wanted * (1 - wanted) / REGISTERS) ** 0.5
-    bands = classes.select("rep", "bands")
+    sketch = classes.select("rep", "sketch")
     near = stage(
-        pairs.join(bands.toDF("a", "bands_a"), "a").join(bands.toDF("b", "bands_b"), "b")
-        .where(_likeness("bands_a", "bands_b") >= least).select("a", "b").distinct(), "near-pairs")
+        pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
+        .where(_likeness("sketch_a", "sketch_b") >= least).select("a", "b").distinct(), "near-pairs")
     ids = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
     sets = stage(docs.join(ids, "doc_id", "left_semi").mapInArrow(_full_sets(k), "id long, items array<long>"), "sets")
     shared = F.size(F.array_intersect("items_a", "items_b"))
@@ -117,20 +126,21 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame
     a null component.  Other columns are ignored.
 
     Equal shingle sets collapse into one class first, so copies are never paired.  In each band
-    every class is then compared with the smallest one only; a second pass compares just those
-    members of a band that the first left in different components, so a group of near copies
-    costs about as many comparisons as it has members.
+    every class is then compared with one of them only, a different one in each band; a second pass
+    compares just those members of a band that the first left in different components.  So a group
+    of near copies costs a few dozen comparisons for each member.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     with scratch_scope(docs.sparkSession):
         sketches = stage(docs.mapInArrow(
-            _sketch(k), "doc_id long, n_shingles long, digest binary, bands array<long>"), "sketches")
+            _sketch(k), "doc_id long, n_shingles long, digest binary, sketch array<long>, bands array<long>"), "sketches")
         classes = stage(sketches.where("digest is not null and doc_id is not null").groupBy("digest")
-                        .agg(F.min("doc_id").alias("rep"), F.any_value("bands").alias("bands")), "classes")
+                        .agg(F.min("doc_id").alias("rep"), F.any_value("sketch").alias("sketch"), F.any_value("bands").alias("bands")), "classes")
         bands = classes.select("rep", F.posexplode("bands").alias("band", "key"))
-        first = bands.groupBy("band", "key").agg(F.min("rep").alias("b"), F.max("rep").alias("last")).where("b < last")
-        crowded = stage(bands.join(first.drop("last"), ["band", "key"]), "crowded")
-        star = stage(crowded.where("rep <> b").select(F.col("rep").alias("a"), "b").distinct(), "star")
+        centre = F.min_by("rep", F.xxhash64("band", "rep")).alias("b")
+        shared = bands.groupBy("band", "key").agg(centre, F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high")
+        crowded = stage(bands.join(shared.drop("low", "high"), ["band", "key"]), "crowded")
+        star = stage(crowded.where("rep <> b").select(F.greatest("rep", "b").alias("a"), F.least("rep", "b").alias("b")).distinct(), "star")
         links = stage(_confirmed(star, classes, docs, k, percent), "links")
         found = connected_components(links)
 
@@ -142,8 +152,8 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame
         member = stage(member.join(main.drop("parts"), ["band", "key"]), "apart")
         outside = member.where("part <> main").select("band", "key", F.col("rep").alias("a"), F.col("part").alias("part_a"))
         apart = (outside.join(member.withColumnRenamed("rep", "b"), ["band", "key"])
-                 .where("part <> part_a and (part = main or b < a)").select("a", "b").distinct())
-        apart = apart.join(star, ["a", "b"], "left_anti").join(star.toDF("b", "a"), ["a", "b"], "left_anti")
+                 .where("part <> part_a and (part = main or b < a)")
+                 .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(star, ["a", "b"], "left_anti"))
         links = links.unionByName(_confirmed(apart, classes, docs, k, percent))
         found = connected_components(links)
 

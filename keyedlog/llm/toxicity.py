@@ -119,10 +119,10 @@ def _kernel(codes: np.ndarray, first: np.ndarray, features: list[dict[int, float
     for at, key, weight in _subsequences(codes, first):
         use = place[key] >= 0
         word, row = owner[at[use]], place[key[use]]
-        for i in range(0, len(word), 100_000):
-            own = word[i:i + 100_000]
+        for i in range(0, len(word), 8000):
+            own = word[i:i + 8000]
             heads = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
-            out[own[heads]] += weight * np.add.reduceat(dense[row[i:i + 100_000]], heads)
+            out[own[heads]] += weight * np.add.reduceat(dense[row[i:i + 8000]], heads)
     return out / _norms(int(np.diff(first).max(initial=0)))[np.diff(first)][:, None]
 
 
@@ -202,7 +202,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def train(docs: DataFrame, per_label: int = 6000, landmarks: int = 200, others: int = 200_000,
+def train(docs: DataFrame, per_label: int = 6000, landmarks: int = 200, others: int = 100_000,
           active: int = 8000) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``, ``toxic`` 0 or 1; null labels are ignored).
 
@@ -226,10 +226,10 @@ def train(docs: DataFrame, per_label: int = 6000, landmarks: int = 200, others:
     counts = counts.withColumn("excess", F.when(F.col("toxic") > seen * share, excess).otherwise(0.0))
     # Words are so many that a few look toxic by chance; e^-14 of them is less than one.
     bad = counts.where("excess > 14").orderBy(F.desc("excess"), "word").limit(4 * landmarks).collect()
-    good = counts.where("clean > 0 and excess < 2").orderBy(F.desc("clean"), F.xxhash64("word")).limit(others).collect()
+    good = counts.where("clean > 0 and excess < 2").orderBy(F.desc("clean"), F.xxhash64("word")).limit(others).select("word").toArrow()
     if not bad:
         return ToxicityModel()
-    positive, negative = [bytes(r.word) for r in bad], [bytes(r.word) for r in good]
+    positive, negative = [bytes(r.word) for r in bad], good["word"].to_pylist()
     heavy = np.array([r.toxic for r in bad], float)
     heavy *= active / 2 / heavy.sum()
     codes, first = _codes([np.frombuffer(t, np.uint8) for t in negative])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 JSON_OPTIONS = {
     "allowUnquotedFieldNames": "true",
     "allowSingleQuotes": "true",
+    "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_corrupt_record",
 }
 
@@ -106,6 +107,8 @@ def with_top_level_fields(df: DataFrame, body: Column, out: str = "fields") -> D
     per row rather than once per reference inside the array lambdas.
     """
     keep = [c for c in df.columns if c != out]
+    # Without this setting a name repeated inside a nested object hides the types of all fields.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = df.select("*", looks_like_object(body).alias("_tf_obj"),
                        F.from_json(body, "map<string,string>", JSON_OPTIONS).alias("_tf_text"),
                        F.from_json(body, "map<string,variant>", JSON_OPTIONS).alias("_tf_var"))

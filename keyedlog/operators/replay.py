@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyedlog.functions.ttl import ttl_ms
+from keyedlog.functions.ttl import LONGEST, ttl_ms
 from keyedlog.operators.cells import newest_versions
 
 ROW = ["table_name", "row_key"]
@@ -77,7 +77,7 @@ def _fold(as_of_ms: int):
                     out.append(("outcome", cid, op, "ok", table, rk, None, None, None))
                 elif op in ("set", "set_if_absent"):
                     ttl = _num(ttl)
-                    exp_new = None if ttl is None else t + ttl
+                    exp_new = None if ttl is None else min(t + ttl, LONGEST)
                     if op == "set_if_absent":
                         own = cells.get(("i", "i"))
                         if own is not None and _live(own[2], t):
@@ -138,5 +138,8 @@ def replay_calls(cells: DataFrame | None, calls: DataFrame, as_of_ms: int,
     n = int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (steps.repartition(n, *ROW)
                .sortWithinPartitions(*ROW, "_kind", "call_ms", "call_id"))
+    # As text, since pandas holds columns of numbers with gaps as floats, which cannot hold every id.
+    numbers = {"write_ms", "expires_ms", "call_id", "call_ms", "ttl_ms"}
+    ordered = ordered.select(*[F.col(c).cast("string").alias(c) if c in numbers else c for c in _SCAN_IN])
     scanned = ordered.mapInPandas(_fold(as_of_ms), SCAN_SCHEMA)
     return scanned.unionByName(failing)

@@ -51,6 +51,7 @@ def configured_runs(job_configs: DataFrame, records: DataFrame, commits: DataFra
     spark = records.sparkSession
     jobs = job_configs.select("job_id", "group_id", "start_type", "table_name",
                               F.explode(topic_pieces(F.col("topics"))).alias("topic"))
+    records = records.join(jobs.select("topic").distinct(), "topic", "left_semi")
     writes = valid_writes(records, distinct=False).join(jobs, "topic")
     posn = group_positions(commits).select("group_id", "topic", "partition", F.col("offset").alias("_pos"))
     writes = writes.join(posn, ["group_id", "topic", "partition"], "left")
@@ -66,6 +67,8 @@ def configured_runs(job_configs: DataFrame, records: DataFrame, commits: DataFra
     out = acc.select("table_name", "job_id", "key", "val", "write_ms", "expires_ms", *POSITION)
     path = out_path or scratch_path(spark, "configured-tables")
     out.write.mode("errorifexists").partitionBy("table_name").parquet(f"{path}/data")
-    committed = read.groupBy("group_id", "topic", "partition").agg((F.max("offset") + 1).alias("offset"))
+    # Invalid messages were read as well, so positions move past them.
+    passed = records.select("topic", "partition", "offset").join(jobs, "topic").join(posn, ["group_id", "topic", "partition"], "left")
+    committed = passed.where(keep).groupBy("group_id", "topic", "partition").agg((F.max("offset") + 1).alias("offset"))
     committed.write.mode("errorifexists").parquet(f"{path}/positions")
     return spark.read.schema(out.schema).parquet(f"{path}/data").select(*out.columns)

@@ -114,10 +114,11 @@ def kafka_reader_options(brokers: str, topics: str, start_type: int,
     """Options of ``spark.readStream.format("kafka")`` for a job's launch arguments.
 
     Spark's Kafka source keeps its own progress in the checkpoint; a restart on the same
-    checkpoint resumes where the last committed batch ended, whatever the start mode.
+    checkpoint resumes where the last committed batch ended, whatever the start mode.  If unread
+    messages are gone by then, the query fails rather than skip them.
     """
     names = split_topics(topics)
-    opts = {"kafka.bootstrap.servers": brokers, "failOnDataLoss": "false"}
+    opts = {"kafka.bootstrap.servers": brokers}
     if any(n != n.strip() for n in names):
         # The source trims the names of a plain subscription; an exact pattern keeps them as
         # written (a name with surrounding spaces matches no real topic).

@@ -88,3 +88,11 @@ def test_envelope_and_audit_line(spark):
     assert [r.line for r in lines] == [
         "Message{key='pay.events:3:1207', message={\"id\":\"a\",\"val\":\"q\\\"x\"}, topic='pay.events', "
         "partition=3, offset=1207}"]
+
+
+def test_bodies_with_nan_are_malformed_and_nested_repeats_keep_types(spark):
+    bodies = ['{"id":"a","val":NaN}', '{"id":"a","val":"x","o":{"k":1,"k":2}}']
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "n int, body string")
+    fields = {r.n: r.fields for r in with_top_level_fields(df, F.col("body")).collect()}
+    assert fields[0] is None
+    assert [(f.field, f.type) for f in fields[1]] == [("id", "string"), ("val", "string"), ("o", "object")]

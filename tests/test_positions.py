@@ -108,3 +108,9 @@ def test_late_beyond_allowance_end_to_end(spark, tmp_path):
     spark.createDataFrame(rows, RECORD).write.parquet(str(tmp_path / "records.parquet"))
     got = [(r.offset, r.lateness_ms) for r in jobs.late_beyond_allowance(spark, str(tmp_path)).collect()]
     assert got == [(2, 4 * 86_400_000)]
+
+
+def test_kafka_reader_fails_on_lost_messages():
+    from keyedlog.sources.log import kafka_reader_options
+
+    assert "failOnDataLoss" not in kafka_reader_options("b:9092", "orders", 0)

@@ -61,9 +61,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, k: int = 5, similarity
         near = (cut.select("*", F.posexplode(F.expr(blocks)).alias("block", "bits")).join(held, ["n", "block", "bits"])
                 .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
                 .select("doc_id", "item_id", "words", "item_words").distinct())
-        near = near.withColumn("a", F.expr(_shingles("words", k))).withColumn("b", F.expr(_shingles("item_words", k)))
-        shared = F.expr("aggregate(array_intersect(a, b), 0, (n, x) -> n + least(size(filter(a, y -> y = x)), size(filter(b, y -> y = x))))")
-        likeness = shared / (F.size("a") + F.size("b") - shared)
+        # Generators keep the filter below from computing shingles anew for each comparison.
+        near = near.selectExpr("doc_id", "item_id", f"inline(array(struct({_shingles('words', k)} as a, {_shingles('item_words', k)} as b)))")
+        shared = "aggregate(array_intersect(a, b), 0, (n, x) -> n + least(size(filter(a, y -> y = x)), size(filter(b, y -> y = x))))"
+        near = near.selectExpr("doc_id", "item_id", "size(a) + size(b) as total", f"explode(array({shared})) as shared")
+        likeness = F.col("shared") / (F.col("total") - F.col("shared"))
         return stage(near.withColumn("similarity", likeness).where(F.col("similarity") >= similarity)
                      .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity")), "contamination", keep=True)
 

@@ -25,7 +25,7 @@ from keyedlog.plans import reports
 from keyedlog.plans.dedup_jobs import (accepted_writes, batch_backfill, dedup_into_existing,
                                        ttl_what_if as _ttl_what_if)
 from keyedlog.plans.launch import check_launch_args, configured_runs
-from keyedlog.schemas import DEFAULT_TTL_MS, POSITION
+from keyedlog.schemas import DAY_MS, DEFAULT_TTL_MS, POSITION
 from keyedlog.session import scratch_path, scratch_scope
 from keyedlog.sources import log
 from keyedlog.sources.archive import archive_records
@@ -386,18 +386,13 @@ def dedup_incremental_daily(spark: SparkSession, root: str) -> DataFrame:
     from keyedlog.plans.incremental import run_daily
 
     rec = read_records(spark, root)
-    bounds = rec.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).select(
-        F.unix_millis("lo"), F.unix_millis("hi")).first()
-    if bounds[0] is None:
-        first = last = SPAN_START
-    else:
-        first = bounds[0] // 86_400_000 * 86_400_000
-        last = bounds[1] // 86_400_000 * 86_400_000
     base = scratch_path(spark, "daily")
     # The runs read the log from its archive partitioned by topic and day, so each run reads
     # only its own day.
     archive = archive_records(rec, f"{base}/archive")
-    return run_daily(spark, archive, first, last, f"{base}/table", f"{base}/state")
+    day = (F.floor(F.unix_millis("timestamp") / DAY_MS) * DAY_MS).alias("day_ms")
+    days = [r.day_ms for r in archive.where("timestamp is not null").select(day).distinct().collect()]
+    return run_daily(spark, archive, days or [SPAN_START], f"{base}/table", f"{base}/state")
 
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) ----------------------

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,12 +47,12 @@ def run_day(spark: SparkSession, records: DataFrame, day_start_ms: int, table_pa
     return written
 
 
-def run_daily(spark: SparkSession, records: DataFrame, first_day_ms: int, last_day_ms: int,
-              table_path: str, state_path: str, ttl_ms: int = DEFAULT_TTL_MS) -> DataFrame:
-    """Run :func:`run_day` for every UTC day from ``first_day_ms`` to ``last_day_ms`` in order and
-    return the union of the rows all runs appended."""
+def run_daily(spark: SparkSession, records: DataFrame, days_ms: Iterable[int], table_path: str,
+              state_path: str, ttl_ms: int = DEFAULT_TTL_MS) -> DataFrame:
+    """Run :func:`run_day` for the UTC days that begin at ``days_ms``, in order of time, and return
+    the union of the rows all runs appended.  Days without messages can be left out."""
     state_in = None
-    for day_ms in range(first_day_ms, last_day_ms + 1, DAY_MS):
+    for day_ms in sorted(days_ms):
         state_out = f"{state_path.rstrip('/')}/day_start_ms={day_ms}"
         run_day(spark, records, day_ms, table_path, state_in, state_out, ttl_ms)
         state_in = state_out

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyedlog.operators.dedup import first_write_wins, seed_from_expiry
 from keyedlog.operators.messages import valid_writes
 from keyedlog.operators.positions import group_positions
-from keyedlog.plans.dedup_jobs import stored_values
+from keyedlog.plans.dedup_jobs import stored_values, write_snapshot
 from keyedlog.schemas import DEFAULT_TTL_MS, POSITION
 from keyedlog.session import scratch_path
 from keyedlog.sources.log import start_mode, topic_pieces
@@ -32,10 +32,10 @@ def check_launch_args(job_configs: DataFrame, records: DataFrame) -> DataFrame:
                     exists.alias("exists"), issues.alias("issues"))
 
 
-def unusable_jobs(checked: DataFrame) -> DataFrame:
-    """Jobs none of whose topic pieces names a topic with messages; such a job is rejected."""
-    return checked.groupBy("job_id").agg(F.max(F.col("exists").cast("int")).alias("_ok")).where(
-        F.col("_ok") == 0).select("job_id")
+def unusable_jobs(job_configs: DataFrame, records: DataFrame) -> DataFrame:
+    """Jobs whose launch arguments name no topic with messages; such a job is rejected."""
+    usable = check_launch_args(job_configs, records).where("exists").select("job_id")
+    return job_configs.select("job_id").distinct().join(usable, "job_id", "left_anti")
 
 
 def configured_runs(job_configs: DataFrame, records: DataFrame, commits: DataFrame, cells: DataFrame,
@@ -46,11 +46,14 @@ def configured_runs(job_configs: DataFrame, records: DataFrame, commits: DataFra
     Start type 0 reads every message of the job's topics, 2 none, anything else resumes at the
     group's committed position (nothing without a commit).  Jobs sharing a table share its keys;
     a message read for one table by several jobs counts once, under the smallest job id.  The
-    accepted writes are appended per table, then the groups' new positions are recorded.
+    accepted writes are appended per table, then the groups' new positions are recorded.  Jobs
+    without a usable topic are listed in the output folder's ``rejected`` table and don't run.
     """
     spark = records.sparkSession
-    jobs = job_configs.select("job_id", "group_id", "start_type", "table_name",
-                              F.explode(topic_pieces(F.col("topics"))).alias("topic"))
+    path = out_path or scratch_path(spark, "configured-tables")
+    rejected = write_snapshot(unusable_jobs(job_configs, records), f"{path}/rejected")
+    jobs = job_configs.join(rejected, "job_id", "left_anti").select(
+        "job_id", "group_id", "start_type", "table_name", F.explode(topic_pieces(F.col("topics"))).alias("topic"))
     records = records.join(jobs.select("topic").distinct(), "topic", "left_semi")
     writes = valid_writes(records, distinct=False).join(jobs, "topic")
     posn = group_positions(commits).select("group_id", "topic", "partition", F.col("offset").alias("_pos"))
@@ -65,7 +68,6 @@ def configured_runs(job_configs: DataFrame, records: DataFrame, commits: DataFra
     acc = first_write_wins(per_table, ttl_ms, seed=seed, group_cols=["table_name"],
                            payload_cols=["val", "job_id"])
     out = acc.select("table_name", "job_id", "key", "val", "write_ms", "expires_ms", *POSITION)
-    path = out_path or scratch_path(spark, "configured-tables")
     out.write.mode("errorifexists").partitionBy("table_name").parquet(f"{path}/data")
     # Invalid messages were read as well, so positions move past them.
     passed = records.select("topic", "partition", "offset").join(jobs, "topic").join(posn, ["group_id", "topic", "partition"], "left")

@@ -1,11 +1,14 @@
 """Whole-table jobs checked against sequential models and against each other."""
 
 from collections import defaultdict
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
 from keyedlog import jobs
 from keyedlog.operators.messages import valid_writes, validate_messages
+from keyedlog.plans.launch import configured_runs
+from keyedlog.schemas import RECORD
 from keyedlog.sources.tables import read_records
 
 
@@ -122,3 +125,25 @@ def test_into_existing_and_configured_runs_match_model(spark, data_dir):
     got2 = {(r.table_name, r.job_id, r.key, r.val, r.write_ms, r.topic, r.partition, r.offset)
             for r in jobs.configured_job_run(spark, root).collect()}
     assert got2 == exp2
+
+
+def test_configured_runs_reject_jobs_without_a_usable_topic(spark, data_dir, tmp_path):
+    tables = [spark.read.parquet(f"{data_dir}/sf0.001/{t}.parquet")
+              for t in ("job_configs", "records", "group_commits", "store_cells")]
+    out = configured_runs(*tables, out_path=str(tmp_path / "out"))
+    known = {r.topic for r in tables[1].select("topic").distinct().collect()}
+    expected = {r.job_id for r in tables[0].collect() if not known & set(r.topics.split(","))}
+    rejected = {r.job_id for r in spark.read.parquet(str(tmp_path / "out/rejected")).collect()}
+    assert expected and rejected == expected
+    assert not rejected & {r.job_id for r in out.select("job_id").distinct().collect()}
+
+
+def test_daily_runs_skip_days_without_messages(spark, tmp_path):
+    # Messages made up for the test: one bears the clock's start, decades before the others.
+    def message(offset, when):
+        return {"key": None, "value": b'{"id": "a", "val": "%d"}' % offset, "topic": "t", "partition": 0,
+                "offset": offset, "timestamp": when, "timestamp_type": 0}
+    days = [datetime(1970, 1, 1, 1, tzinfo=timezone.utc), datetime(2026, 3, 1, tzinfo=timezone.utc),
+            datetime(2026, 3, 5, tzinfo=timezone.utc), datetime(2026, 3, 12, tzinfo=timezone.utc)]
+    spark.createDataFrame([message(i, d) for i, d in enumerate(days)], RECORD).write.parquet(str(tmp_path / "records.parquet"))
+    assert sorted(r.val for r in jobs.dedup_incremental_daily(spark, str(tmp_path)).collect()) == ["0", "1", "3"]

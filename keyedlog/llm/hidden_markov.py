@@ -95,7 +95,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             classes, begins = np.concatenate(classes), np.concatenate(begins)
             room = -len(classes) % STRETCH
             classes, begins = np.append(classes, np.full(room, PAD, np.uint16)), np.append(begins, np.ones(room, bool))
-            size = STRETCH * 8192
+            size = STRETCH * 2048
             for i in range(0, len(classes), size):
                 yield pa.RecordBatch.from_arrays([pa.array([classes[i:i + size].tobytes()], pa.binary()),
                                                   pa.array([begins[i:i + size].tobytes()], pa.binary())], ["classes", "begins"])
@@ -127,27 +127,34 @@ class HiddenMarkov:
 
     def expected(self, classes: np.ndarray, begins: np.ndarray) -> np.ndarray:
         """Expected counts over stretches (columns) of word classes, by the forward and backward recursions."""
-        emit = np.vstack([self.emit, np.ones(STATES)]).astype(np.float32)
-        start, move = self.start.astype(np.float32), self.move.astype(np.float32)
+        emit = np.vstack([self.emit, np.ones(STATES)]).astype(np.float32).T.copy()
+        start, move = self.start.astype(np.float32)[:, None], self.move.astype(np.float32)
+        back = move.T.copy()
         steps, width = classes.shape
-        alpha, scale = np.empty((steps, width, STATES), np.float32), np.empty((steps, width, 1), np.float32)
-        before = np.broadcast_to(start, (width, STATES))
+        alpha, given = np.empty((steps, STATES, width), np.float32), np.empty((steps, STATES, width), np.float32)
+        before = np.broadcast_to(start, (STATES, width))
         for t in range(steps):
-            now = np.where(begins[t][:, None], start, before @ move if t else before) * emit[classes[t]]
-            scale[t] = now.sum(axis=1, keepdims=True)
-            before = alpha[t] = now / scale[t]
-        moves, beta = np.zeros((STATES, STATES)), np.ones((width, STATES), np.float32)
+            now = back @ before if t else before.copy()
+            now[:, begins[t]] = start
+            np.take(emit, classes[t], axis=1, out=given[t], mode="clip")
+            now *= given[t]
+            scale = now.sum(axis=0)
+            given[t] /= scale
+            before = np.divide(now, scale, out=alpha[t])
+        moves, beta = np.zeros((STATES, STATES)), np.ones((STATES, width), np.float32)
         for t in range(steps - 1, 0, -1):
-            ahead = beta * emit[classes[t]] / scale[t]
-            ahead[begins[t]] = 0
-            moves += alpha[t - 1].T @ ahead
+            ahead = beta * given[t]
+            ahead[:, begins[t]] = 0
+            moves += alpha[t - 1] @ ahead.T
             alpha[t] *= beta
-            beta = np.where(begins[t][:, None], np.float32(1), ahead @ move.T)
+            beta = move @ ahead
+            beta[:, begins[t]] = 1
         alpha[0] *= beta
-        flat, kinds = alpha.reshape(-1, STATES), classes.ravel()
-        emitted = np.stack([np.bincount(kinds, flat[:, k], PAD + 1)[:PAD] for k in range(STATES)], axis=1)
+        kinds = classes.ravel()
+        emitted = np.stack([np.bincount(kinds, alpha[:, k].ravel(), PAD + 1)[:PAD] for k in range(STATES)], axis=1)
         real = begins & (classes != PAD)
-        return np.concatenate([alpha[real].sum(axis=0, dtype=float), (moves * self.move).ravel(), emitted.ravel()])
+        started = [alpha[:, k][real].sum(dtype=float) for k in range(STATES)]
+        return np.concatenate([started, (moves * self.move).ravel(), emitted.ravel()])
 
     def log_likelihood(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Natural log probability of each row of classes, all rows advancing together."""
@@ -192,8 +199,8 @@ def score_likelihood(docs: DataFrame, warm_up: int = 12, rounds: int = 3) -> Dat
     Tokens are the words, A-Z lower-cased, and one end per text; null texts have only the end.
     ``n_known`` counts tokens that the learned texts hold.  ``base_score`` and ``score`` are log10
     probabilities of the text under single-word counts with one added, and under the hidden
-    Markov model.  The model first settles in ``warm_up`` rounds over about 64 blocks of half a
-    million words, then takes ``rounds`` rounds over all learned texts.
+    Markov model.  The model first settles in ``warm_up`` rounds over about 256 blocks of 131,072
+    words, then takes ``rounds`` rounds over all learned texts.
     """
     spark = docs.sparkSession
     with scratch_scope(spark):
@@ -210,7 +217,7 @@ def score_likelihood(docs: DataFrame, warm_up: int = 12, rounds: int = 3) -> Dat
         share = (tokens + 0.5) / (tokens + 0.5).sum()
         stretches = stage(chunks.select("rows").mapInArrow(_stretches, "classes binary, begins binary"), "stretches")
         blocks = stretches.count()
-        few = stage(stretches.where(F.pmod(F.xxhash64("classes"), F.lit(max(1, blocks // 64))) == 0), "few")
+        few = stage(stretches.where(F.pmod(F.xxhash64("classes"), F.lit(max(1, blocks // 256))) == 0), "few")
         model = HiddenMarkov.begin(share)
         for r in range(warm_up + rounds):
             model = _improve(model, few if r < warm_up else stretches, share)

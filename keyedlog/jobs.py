@@ -22,13 +22,13 @@ from keyedlog.operators.messages import (decode_records as _decode, extract_fiel
 from keyedlog.operators.processors import process_partitions as _process
 from keyedlog.operators.replay import replay_calls
 from keyedlog.plans import reports
-from keyedlog.plans.dedup_jobs import (accepted_writes, batch_backfill, dedup_into_existing,
+from keyedlog.plans.dedup_jobs import (accepted_writes, batch_backfill, compact_table, dedup_into_existing,
                                        ttl_what_if as _ttl_what_if)
 from keyedlog.plans.launch import check_launch_args, configured_runs
 from keyedlog.schemas import DAY_MS, DEFAULT_TTL_MS, POSITION
 from keyedlog.session import scratch_path, scratch_scope
 from keyedlog.sources import log
-from keyedlog.sources.archive import archive_records
+from keyedlog.sources.archive import archive_records, without_deleted
 from keyedlog.sources.tables import read_records, read_table
 
 
@@ -78,6 +78,23 @@ def record_archive_by_topic(spark: SparkSession, root: str) -> DataFrame:
     return archive_records(read_records(spark, root), scratch_path(spark, "archive"))
 
 
+def archive_erase_deleted_ids(spark: SparkSession, root: str, table_name: str = "dedup_main") -> DataFrame:
+    """Archive the log without the messages of ids deleted later, so no replay brings them back."""
+    deletions = _calls(spark, root).where((F.col("op") == "delete") & (F.col("table_name") == table_name))
+    return archive_records(without_deleted(read_records(spark, root), deletions), scratch_path(spark, "erased-archive"))
+
+
+def keyed_table_compaction(spark: SparkSession, root: str, as_of_ms: int = SPAN_END) -> DataFrame:
+    """Compact the dedup job's table into a snapshot; every row with what became of it."""
+    return compact_table(dedup_batch_backfill(spark, root), scratch_path(spark, "compacted"), as_of_ms)
+
+
+def job_start_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """The offset at which every configured job begins reading each partition of its topics."""
+    return log.start_offsets(read_table(spark, root, "job_configs"), read_records(spark, root),
+                             read_table(spark, root, "group_commits"))
+
+
 def keyed_table_current_view(spark: SparkSession, root: str, as_of_ms: int = SPAN_END) -> DataFrame:
     """Current contents of the dedup job's append-only table at an instant."""
     return reports.current_view(dedup_batch_backfill(spark, root), as_of_ms)
@@ -446,6 +463,16 @@ SELECT group_id, topic, "partition", "offset", timezone('UTC', commit_ts) AS com
 FROM r WHERE rn = 1
 """
 
+JOB_START_OFFSETS_SQL = """
+WITH j AS (SELECT DISTINCT job_id, group_id, start_type, unnest(string_split(topics, ',')) AS topic FROM job_configs),
+b AS (SELECT topic, "partition", min("offset") AS lo, max("offset") + 1 AS hi FROM records GROUP BY ALL),
+c AS (SELECT group_id, topic, "partition", max_by("offset", (commit_ts, "offset")) AS pos FROM group_commits GROUP BY ALL)
+SELECT job_id, b.topic, b."partition",
+       CASE WHEN start_type = 0 THEN lo WHEN start_type = 2 THEN hi ELSE coalesce(pos, hi) END AS start_offset,
+       CASE WHEN start_type = 0 THEN 'earliest' WHEN start_type = 2 OR pos IS NULL THEN 'latest' ELSE 'committed' END AS start_from
+FROM j JOIN b USING (topic) LEFT JOIN c ON c.group_id = j.group_id AND c.topic = b.topic AND c."partition" = b."partition"
+"""
+
 CONSUMER_GROUP_LAG_SQL = """
 WITH c AS (SELECT DISTINCT group_id, topic, "partition", "offset", commit_ts FROM group_commits),
 pos AS (SELECT group_id, topic, "partition", "offset" AS position FROM (
@@ -627,6 +654,7 @@ REFERENCE_SQL = {
     "late_beyond_allowance": LATE_BEYOND_ALLOWANCE_SQL,
     "group_positions": GROUP_POSITIONS_SQL,
     "consumer_group_lag": CONSUMER_GROUP_LAG_SQL,
+    "job_start_offsets": JOB_START_OFFSETS_SQL,
     "group_commit_anomalies": GROUP_COMMIT_ANOMALIES_SQL,
     "subscribe_topics": SUBSCRIBE_TOPICS_SQL,
     "start_earliest": START_EARLIEST_SQL,

@@ -109,12 +109,19 @@ def group_positions(commits: DataFrame) -> DataFrame:
 
 
 def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
-    """How far each group trails the end of each partition it committed in."""
+    """How far each group trails the end of each partition it committed in.
+
+    Offsets are counted once between neighbouring positions of a partition, and a group's lag
+    adds up the counts beyond its own, so the log isn't repeated for every group.
+    """
     posn = group_positions(commits).select("group_id", *TP, F.col("offset").alias("position"))
     ends = log_end(records)
     offsets = records.select(*POSITION).distinct()
-    behind = (offsets.join(posn, TP).where(F.col("offset") >= F.col("position"))
-              .groupBy("group_id", *TP).agg(F.count(F.lit(1)).alias("lag_messages")))
+    cuts = posn.groupBy(*TP).agg(F.collect_set("position").alias("_cuts"))
+    reached = F.array_max(F.filter("_cuts", lambda c: c <= F.col("offset")))
+    counted = offsets.join(cuts, TP).groupBy(*TP, reached.alias("_reached")).agg(F.count(F.lit(1)).alias("_n"))
+    behind = (posn.join(counted, TP).where(F.col("_reached") >= F.col("position"))
+              .groupBy("group_id", *TP).agg(F.sum("_n").alias("lag_messages")))
     return (posn.join(ends, TP, "left").join(behind, ["group_id", *TP], "left")
             .select("group_id", *TP, "position", "log_end",
                     (F.col("log_end") - F.col("position")).alias("lag_offsets"),

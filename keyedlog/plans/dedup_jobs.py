@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,3 +77,21 @@ def ttl_what_if(records: DataFrame, ttl_days: Sequence[int] = (1, 3, 10, 30)) ->
             .agg(F.count(F.lit(1)).alias("accepted"), F.count_distinct("key").alias("keys"))
             .select(F.col("ttl_days").cast("int"), "accepted", "keys",
                     (F.lit(total) - F.col("accepted")).alias("suppressed")))
+
+
+def compact_table(table: DataFrame, path: str, as_of_ms: int) -> DataFrame:
+    """Sort an append-only keyed table into one current row per key and what it no longer needs.
+
+    Writes every row below ``path`` in a folder by ``outcome``: ``kept`` is the new snapshot, and
+    ``overwritten`` and ``expired`` are what was dropped from it.  The counts of dropped rows are
+    logged.  Returns all rows with their outcome; ``table`` itself stays as it is.
+    """
+    newest = table.groupBy("key").agg(F.max("write_ms").alias("_newest"))
+    outcome = (F.when(F.col("write_ms") < F.col("_newest"), "overwritten")
+               .when(F.col("expires_ms") < F.lit(as_of_ms), "expired").otherwise("kept"))
+    rows = table.join(newest, "key").select("key", "val", "write_ms", "expires_ms", outcome.alias("outcome"))
+    rows.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    written = table.sparkSession.read.schema(rows.schema).parquet(path)
+    dropped = {r["outcome"]: r["count"] for r in written.where("outcome <> 'kept'").groupBy("outcome").count().collect()}
+    logging.getLogger(__name__).info("dropped %d overwritten and %d expired rows", dropped.get("overwritten", 0), dropped.get("expired", 0))
+    return written

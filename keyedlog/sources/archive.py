@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyedlog.functions.payload import utc_day
-from keyedlog.schemas import RECORD, RECORD_COLUMNS
+from keyedlog.functions.payload import utc_day, with_id_val
+from keyedlog.schemas import POSITION, RECORD, RECORD_COLUMNS
 
 ARCHIVE = T.StructType(RECORD.fields + [T.StructField("day", T.DateType())])
 
@@ -39,3 +39,18 @@ def archive_records(records: DataFrame, path: str) -> DataFrame:
     (fresh.select(*[f.name for f in ARCHIVE.fields]).write.mode("append")
      .partitionBy("topic", "day").parquet(path))
     return read_archive(spark, path)
+
+
+def without_deleted(records: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Messages that no deletion (``row_key``, ``call_ts``) covers.
+
+    A deletion covers the messages up to its own time whose id or record key equals its row key
+    byte for byte.  Only ids and keys that were deleted meet in the join, so the many messages
+    without a record key don't gather in one task.
+    """
+    last = (deletions.where("row_key <> ''").groupBy(F.col("row_key").cast("binary").alias("name"))
+            .agg(F.max("call_ts").alias("deleted_ts")))
+    named = with_id_val(records.select(*POSITION, "timestamp", "key", "value")).select(
+        *POSITION, "timestamp", F.explode(F.array(F.col("id").cast("binary"), F.col("key"))).alias("name"))
+    covered = named.join(last, "name").where(F.col("timestamp") <= F.col("deleted_ts")).select(*POSITION)
+    return records.join(covered, POSITION, "left_anti")

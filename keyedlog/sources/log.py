@@ -157,3 +157,21 @@ def read_kafka_stream(spark, brokers: str, topics: str, start_type: int,
 def seek_map(entries: Iterable[tuple[str, int, int]], spark) -> DataFrame:
     """A small seek map DataFrame from (topic, partition, offset) entries."""
     return spark.createDataFrame(list(entries), "topic string, partition int, offset bigint")
+
+
+def start_offsets(job_configs: DataFrame, records: DataFrame, commits: DataFrame) -> DataFrame:
+    """``job_id, topic, partition, start_offset, start_from``: where each configured job begins.
+
+    Every partition of a job's topics is named, as a live source needs it.  Modes other than
+    earliest and latest resume at the group's committed position, taken as it is; a partition
+    that the group never committed starts at its end.
+    """
+    bounds = records.groupBy(*TP).agg(F.min("offset").alias("_first"), (F.max("offset") + 1).alias("_end"))
+    jobs = job_configs.select("job_id", "group_id", "start_type", F.explode(topic_pieces(F.col("topics"))).alias("topic")).distinct()
+    held = group_positions(commits).select("group_id", *TP, F.col("offset").alias("_committed"))
+    start_from = (F.when(F.col("start_type") == 0, "earliest").when(F.col("start_type") == 2, "latest")
+                  .when(F.col("_committed").isNotNull(), "committed").otherwise("latest"))
+    return (jobs.join(bounds, "topic").join(held, ["group_id", *TP], "left").withColumn("start_from", start_from)
+            .select("job_id", *TP, F.when(F.col("start_from") == "earliest", F.col("_first"))
+                    .when(F.col("start_from") == "latest", F.col("_end")).otherwise(F.col("_committed")).alias("start_offset"),
+                    "start_from"))

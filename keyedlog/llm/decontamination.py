@@ -1,9 +1,8 @@
-"""Benchmark items that stand in a corpus, word for word or slightly changed, found by SimHash.
+"""Benchmark items that stand in a corpus, word for word or changed, found by their word shingles.
 
-Windows as long as a benchmark item are laid over the texts where several of the item's rarer words
-stand at their places.  Each window and each item has a 64-bit SimHash of its words.  With more
-blocks than bits may differ, two fingerprints within the radius agree in a whole block, so a join on
-blocks misses none of them.  Weighted word shingles then decide.
+Every shingle of the texts is looked up among those of the items.  A window can only be similar to an
+item if it holds a certain share of the item's shingles, in whatever order, so just the stretches with
+that many are measured.  No similar window is missed, and the measure itself is exact.
 """
 
 from __future__ import annotations
@@ -13,61 +12,40 @@ from pyspark.sql import functions as F
 
 from keyedlog.session import scratch_scope, stage
 
-RADIUS, GROUP = 15, 5
 _WORDS = r"filter(split(lower(text), '[\\x20\\x09-\\x0D]+'), w -> w <> '')"
-_LANES = 0x0001000100010001
-
-
-def _simhash(words: str) -> str:
-    """SQL for the SimHash of an array of up to 65,535 words: each sum counts four bits of all hashes."""
-    sums = ", ".join(f"aggregate(h, 0L, (a, x) -> a + (shiftrightunsigned(x, {i}) & {_LANES}L))" for i in range(16))
-    bits = " | ".join(f"if(2 * (shiftrightunsigned(s[{b % 16}], {16 * (b // 16)}) & 65535) > n, shiftleft(1L, {b}), 0L)" for b in range(64))
-    hashes = f"transform({words}, w -> xxhash64(w))"
-    return f"element_at(transform(array(struct({hashes} as h)), v -> element_at(transform(array(struct(array({sums.replace('(h,', '(v.h,')}) as s, size(v.h) as n)), u -> {bits.replace('s[', 'u.s[').replace('> n', '> u.n')}), 1)), 1)"
-
-
-def _shingles(words: str, k: int) -> str:
-    return f"transform(sequence(0, greatest(size({words}) - {k}, 0)), i -> xxhash64(slice({words}, i + 1, {k})))"
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, k: int = 5, similarity: float = 0.75) -> DataFrame:
     """``doc_id, item_id, similarity`` for each document and item (``item_id``, ``text``) where some
-    window of the document, as long as the item, is similar to it.
+    window of the document, as long as the item or cut off by an end of the text, is similar to it.
 
     The similarity is that of the bags of ``k``-word shingles: the smaller counts over the larger
     ones.  Case is ignored.  Items with fewer than ``k`` words, and null texts, match nothing.  Rows
     that share an id count as one document or item with several texts; null ids match nothing.
     """
     with scratch_scope(docs.sparkSession):
-        items = (items.where("item_id is not null").select("item_id", F.expr(_WORDS).alias("words")).where(F.size("words") >= k)
-                 .withColumn("n", F.size("words")))
-        items = stage(items.withColumn("print", F.expr(_simhash("words"))), "items")
-        # The longest of every five words is likely rare; a similar window keeps at least two of them.
-        anchors = items.selectExpr("n", "item_id", f"explode(transform(sequence(0, (n - 1) div {GROUP}), g -> array_max(transform("
-                                   f"slice(words, g * {GROUP} + 1, {GROUP}), (w, i) -> struct(length(w) as size, w as word, g * {GROUP} + i as place))))) as a")
-        anchors = anchors.select("item_id", "n", "a.word", "a.place").distinct()
-        docs = (docs.where("doc_id is not null and text is not null")
-                .select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text"))
-        placed = docs.select("row", F.posexplode(F.expr(_WORDS)).alias("at", "word")).join(anchors, "word")
-        windows = (placed.groupBy("row", "item_id", "n", (F.col("at") - F.col("place")).alias("begin"))
-                   .agg(F.count_distinct("place").alias("found")).where("found >= 2 or n < 15").select("row", "n", "begin").distinct())
-        texts = docs.dropDuplicates(["row"]).join(windows.groupBy("row").agg(F.collect_list(F.struct("n", "begin")).alias("spans")), "row")
-        cut = (texts.select("doc_id", F.expr(_WORDS).alias("all"), "spans").selectExpr(
-            "doc_id", "inline(transform(spans, s -> struct(s.n as n, slice(all, greatest(s.begin, 0) + 1, s.n + least(s.begin, 0)) as words)))"))
-        cut = stage(cut.withColumn("print", F.expr(_simhash("words"))), "windows")
-        width = 64 // (RADIUS + 1)
-        blocks = f"transform(sequence(0, {RADIUS}), i -> shiftrightunsigned(print, i * {width}) & {2**width - 1})"
-        held = items.select("item_id", "n", F.col("print").alias("item_print"), F.col("words").alias("item_words"), F.posexplode(F.expr(blocks)).alias("block", "bits"))
-        near = (cut.select("*", F.posexplode(F.expr(blocks)).alias("block", "bits")).join(held, ["n", "block", "bits"])
-                .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-                .select("doc_id", "item_id", "words", "item_words").distinct())
-        # Generators keep the filter below from computing shingles anew for each comparison.
-        near = near.selectExpr("doc_id", "item_id", f"inline(array(struct({_shingles('words', k)} as a, {_shingles('item_words', k)} as b)))")
-        shared = "aggregate(array_intersect(a, b), 0, (n, x) -> n + least(size(filter(a, y -> y = x)), size(filter(b, y -> y = x))))"
-        near = near.selectExpr("doc_id", "item_id", "size(a) + size(b) as total", f"explode(array({shared})) as shared")
-        likeness = F.col("shared") / (F.col("total") - F.col("shared"))
-        return stage(near.withColumn("similarity", likeness).where(F.col("similarity") >= similarity)
-                     .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity")), "contamination", keep=True)
+        # Generators keep the words from being split anew for each shingle.
+        words, shingle = F.explode(F.array(F.expr(_WORDS))).alias("words"), f"xxhash64({', '.join(f'words[at + {j}]' for j in range(k))}) as shingle"
+        places, length = f"explode(sequence(0, size(words) - {k})) as at", f"size(words) - {k - 1}"
+        # Staged, so that its true size decides whether the texts' shingles need a shuffle.
+        held = stage(items.where("item_id is not null").select("item_id", "text").distinct()
+                     .select("item_id", F.xxhash64("text").alias("version"), words).where(F.size("words") >= k)
+                     .selectExpr("*", places).selectExpr("item_id", "version", f"{length} as n", shingle)
+                     .groupBy("item_id", "version", "n", "shingle").agg(F.count(F.lit(1)).alias("held")), "items")
+        texts = (docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("row"), words)
+                 .where(F.size("words") >= k).selectExpr("*", places).selectExpr("doc_id", "row", f"{length} as length", "at", shingle))
+        hits = (texts.join(held, "shingle").groupBy("doc_id", "row", "length", "item_id", "version", "n")
+                .agg(F.sort_array(F.collect_set(F.struct("at", "shingle", "held"))).alias("hits")))
+        # Of the windows with the same hits, the most similar one begins with a hit, or is cut off by the text's start and ends with one.
+        windows = ("concat(transform(hits, (h, i) -> struct(filter(slice(hits, i + 1, n), x -> x.at < h.at + n) as part, least(n, length - h.at) as size)), "
+                   "transform(filter(slice(hits, 1, n), h -> h.at < n), (h, i) -> struct(slice(hits, 1, i + 1) as part, h.at + 1 as size)))")
+        enough = f"ceil({similarity} * n - 1e-9)"
+        near = hits.where(f"size(hits) >= {enough}").selectExpr("doc_id", "item_id", "n", f"inline(filter({windows}, w -> size(w.part) >= {enough}))")
+        shared = ("aggregate(array_distinct(transform(part, x -> struct(x.shingle, x.held))), 0L, "
+                  "(sum, y) -> sum + least(y.held, size(filter(part, x -> x.shingle = y.shingle))))")
+        near = near.selectExpr("doc_id", "item_id", "n + size as total", f"{shared} as shared")
+        return stage(near.groupBy("doc_id", "item_id").agg(F.max(F.col("shared") / (F.col("total") - F.col("shared"))).alias("similarity"))
+                     .where(F.col("similarity") >= similarity), "contamination", keep=True)
 
 
 def contamination_report(spark, folder: str) -> DataFrame:

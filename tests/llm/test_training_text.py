@@ -68,3 +68,12 @@ def test_planted_items_are_found(spark, docs):
     found = {(r.doc_id, r.item_id): r.similarity for r in find_contamination(docs(rows), items).collect()}
     assert set(found) == {(1, 7), (2, 7)} and found[1, 7] == 1.0
     assert find_contamination(docs([]), items).count() == 0
+
+
+def test_items_in_another_order_are_found(spark, docs):
+    item = [f"item{'x' * (i % 7)}{i}" for i in range(40)]
+    filler = [f"f{i}" for i in range(60)]
+    rows = [(1, " ".join(filler + item[17:] + item[:17] + filler)), (2, " ".join(item[17:] + item[:17])), (3, " ".join(filler + item[20:]))]
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in find_contamination(docs(rows), items).collect()}
+    assert found == {(1, 7): 32 / 40, (2, 7): 32 / 40}

@@ -1,5 +1,8 @@
 """Chat rendering, packing and decontamination: round trips and planted passages, all made up."""
 
+import random
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -77,3 +80,26 @@ def test_items_in_another_order_are_found(spark, docs):
     items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.similarity for r in find_contamination(docs(rows), items).collect()}
     assert found == {(1, 7): 32 / 40, (2, 7): 32 / 40}
+
+
+def _similarity(text, item, k=5):
+    """The most similar window of a text, by trying all of them."""
+    bags = [[tuple(w[i:i + k]) for i in range(len(w) - k + 1)] for w in (text.lower().split(), item.lower().split())]
+    own, n = Counter(bags[1]), len(bags[1])
+    windows = [Counter(bags[0][max(b, 0):b + n]) for b in range(1 - n, len(bags[0]))]
+    return max(((w & own).total() / (w | own).total() for w in windows), default=0)
+
+
+def test_contamination_equals_all_windows(spark, docs):
+    rng = random.Random(8)
+    common = [f"w{i}" for i in range(12)]
+    items = [(i, " ".join(rng.choices(common[:2 + i % 11], k=rng.randrange(5, 45)))) for i in range(40)]
+    rows = []
+    for i in range(400):
+        own = rng.choice(items)[1].split()
+        cut = rng.randrange(1, 9)
+        own = [own[:-cut] + rng.choices(common, k=cut), own[cut:], own[:-cut], own * 3][i % 4]
+        rows.append((i, " ".join(rng.choices(common, k=rng.choice([0, 9])) + own + rng.choices(common, k=rng.choice([0, 9])))))
+    found = {(r.doc_id, r.item_id): r.similarity for r in find_contamination(docs(rows), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    expected = {(i, j): s for i, t in rows for j, item in items if (s := _similarity(t, item)) >= 0.75}
+    assert found == expected

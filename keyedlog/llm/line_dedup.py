@@ -1,7 +1,7 @@
-"""Removal of runs of lines that stand earlier in the corpus, found by winnowing.
+"""Removal of long lines and runs of lines that stand earlier in the corpus, found by winnowing.
 
 Every ``min_lines`` consecutive lines have a hash, and the smallest hash of each few neighbours is a
-fingerprint.  A repeated run shares its fingerprints with its first occurrence; from there the match
+fingerprint, and so is every single long line.  A repeated run shares its fingerprints with its first occurrence; from there the match
 is extended both ways, and the later copy of the run goes.
 """
 
@@ -13,40 +13,43 @@ from pyspark.sql import functions as F
 from keyedlog.session import scratch_scope, stage
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
-    """``docs`` (``doc_id``, ``text`` and any other columns) with repeated runs of lines taken out of
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, window: int = 2, long_line: int = 50) -> DataFrame:
+    """``docs`` (``doc_id``, ``text`` and any other columns) with repeated lines taken out of
     ``text``, and the columns ``n_lines`` and ``n_removed``.
 
     Lines are compared without surrounding spaces.  Any run of ``min_lines + window - 1`` lines or
     more that also stands in a document with a smaller ``doc_id``, or further up in the same one, has
     a fingerprint and loses its later copy; of shorter runs, down to ``min_lines``, those with a
-    fingerprint do.  Each fingerprint is compared with its first occurrence.  Null texts stay null
+    fingerprint do.  A line of ``long_line`` characters or more is such a run by itself, as it can hold
+    a whole passage; shorter lines alone, like headings, stay.  Each fingerprint is compared with its first occurrence.  Null texts stay null
     and have no lines.  Rows equal in ``doc_id`` and ``text`` don't shorten each other, and rows
     without a ``doc_id`` come last.
     """
     given = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     docs = docs.select(*given).withColumn("_row", F.xxhash64("doc_id", "text"))
-    grams = (f"transform(sequence(0, size(lines) - {min_lines}), i -> xxhash64(slice(lines, i + 1, {min_lines})))")
+    grams = (f"if(size(lines) < {min_lines}, cast(array() as array<long>), "
+             f"transform(sequence(0, size(lines) - {min_lines}), i -> xxhash64(slice(lines.hash, i + 1, {min_lines}))))")
+    longs = f"transform(lines, x -> if(x.size >= {long_line}, x.hash, null))"
     hashed = (docs.where("text is not null").dropDuplicates(["_row"])
               .select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"), "_row",
-                      F.expr(r"transform(split(text, '\n', -1), x -> xxhash64(trim(x)))").alias("lines"))
-              .where(F.size("lines") >= min_lines).select("doc", "_row", F.expr(grams).alias("grams")))
+                      F.explode(F.array(F.expr(r"transform(split(text, '\n', -1), x -> struct(xxhash64(trim(x)) as hash, length(trim(x)) as size))"))).alias("lines"))
+              .select("doc", "_row", F.expr(grams).alias("grams"), F.expr(longs).alias("longs")))
     with scratch_scope(docs.sparkSession):
         hashed = stage(hashed, "lines")
         minima = (f"array_distinct(transform(sequence(0, greatest(size(grams) - {window}, 0)), i -> "
-                  f"array_min(transform(slice(grams, i + 1, {window}), (g, j) -> struct(g, i + j as at)))))")
-        prints = hashed.select("doc", "_row", F.expr(f"inline({minima})").alias("gram", "at"))
+                  f"array_min(transform(slice(grams, i + 1, {window}), (g, j) -> struct(g as gram, i + j as at)))))")
+        singles = "transform(longs, (g, j) -> struct(g as gram, j as at))"
+        prints = hashed.select("doc", "_row", F.expr(f"inline(filter(concat({minima}, {singles}), x -> x.gram is not null))").alias("gram", "at"))
         first = prints.groupBy("gram").agg(F.min(F.struct("doc", "_row", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
         runs = (prints.join(first, "gram").where("struct(doc, _row, at) > first")
                 .select("_row", F.col("first._row").alias("source"), (F.col("at") - F.col("first.at")).alias("shift")).distinct())
         # A shift lines both documents up; all runs that agree there are extensions of its fingerprints.
-        same = (runs.join(hashed.select("_row", "grams"), "_row")
-                .join(hashed.select(F.col("_row").alias("source"), F.col("grams").alias("earlier")), "source")
+        same = (runs.join(hashed.select("_row", "grams", "longs"), "_row")
+                .join(hashed.select(F.col("_row").alias("source"), F.col("grams").alias("earlier"), F.col("longs").alias("earlier_longs")), "source")
                 .select("_row", F.explode(F.expr(
-                    "filter(sequence(0, size(grams) - 1), i -> i >= shift and grams[i] = get(earlier, int(i - shift)))")).alias("at")))
-        gone = stage(same.groupBy("_row").agg(F.collect_set("at").alias("_at"))
-                     .withColumn("_gone", F.expr(f"array_distinct(flatten(transform(_at, i -> sequence(i, i + {min_lines - 1}))))"))
-                     .select("_row", "_gone"), "repeated-lines", keep=True)
+                    "concat(flatten(transform(filter(sequence(0, size(grams)), i -> get(grams, i) = get(earlier, int(i - shift))), "
+                    f"i -> sequence(i, i + {min_lines - 1}))), filter(sequence(0, size(longs) - 1), i -> longs[i] = get(earlier_longs, int(i - shift))))")).alias("at")))
+        gone = stage(same.groupBy("_row").agg(F.collect_set("at").alias("_gone")), "repeated-lines", keep=True)
     lines = F.split("text", "\n", -1)
     gone_map = F.expr("coalesce(_gone, array())")
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_gone", i)), "\n")
@@ -58,6 +61,6 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, window: int = 2)
 
 
 def line_dedup_report(spark, folder: str) -> DataFrame:
-    """What is left of every document without the runs of lines that stand earlier."""
+    """What is left of every document without the long lines and runs of lines that stand earlier."""
     cleaned = remove_repeated_lines(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_lines", "n_removed", "text")

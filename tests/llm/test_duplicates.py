@@ -84,3 +84,10 @@ def test_later_runs_of_lines_go(docs):
     assert found == {1: ("a\nb\nc\nd", 4, 0, "x"), 2: ("x\ny", 5, 3, "x"), 3: ("a\nz", 2, 0, "x"), 4: (None, 0, 0, "x"),
                      5: ("", 1, 0, "x"), 6: ("q\nr\ns", 6, 3, "x"), None: ("", 4, 4, "x")}
     assert remove_repeated_lines(docs([])).count() == 0
+
+
+def test_long_lines_go_alone(docs):
+    long = "a passage of many words that stands on a single line of its own"
+    rows = [(1, f"a\n{long}\nb"), (2, f"c\nd\n {long}\ne"), (3, "a\nf"), (4, long), (5, f"{long} more")]
+    found = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(docs(rows)).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("c\nd\ne", 1), 3: ("a\nf", 0), 4: ("", 1), 5: (rows[4][1], 0)}

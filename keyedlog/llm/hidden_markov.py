@@ -192,15 +192,14 @@ def _improve(model: HiddenMarkov, stretches: DataFrame, share: np.ndarray) -> Hi
     return HiddenMarkov.from_counts(cells, share)
 
 
-def score_likelihood(docs: DataFrame, warm_up: int = 12, rounds: int = 3) -> DataFrame:
+def score_likelihood(docs: DataFrame, rounds: int = 15) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``
     (``doc_id``, ``text``, and ``learn``, which marks the texts to learn from).
 
     Tokens are the words, A-Z lower-cased, and one end per text; null texts have only the end.
     ``n_known`` counts tokens that the learned texts hold.  ``base_score`` and ``score`` are log10
     probabilities of the text under single-word counts with one added, and under the hidden
-    Markov model.  The model first settles in ``warm_up`` rounds over about 256 blocks of 131,072
-    words, then takes ``rounds`` rounds over all learned texts.
+    Markov model, which takes ``rounds`` rounds of training over all learned texts.
     """
     spark = docs.sparkSession
     with scratch_scope(spark):
@@ -216,11 +215,9 @@ def score_likelihood(docs: DataFrame, warm_up: int = 12, rounds: int = 3) -> Dat
         tokens[END], kinds[END] = texts, int(texts > 0)
         share = (tokens + 0.5) / (tokens + 0.5).sum()
         stretches = stage(chunks.select("rows").mapInArrow(_stretches, "classes binary, begins binary"), "stretches")
-        blocks = stretches.count()
-        few = stage(stretches.where(F.pmod(F.xxhash64("classes"), F.lit(max(1, blocks // 256))) == 0), "few")
         model = HiddenMarkov.begin(share)
-        for r in range(warm_up + rounds):
-            model = _improve(model, few if r < warm_up else stretches, share)
+        for _ in range(rounds):
+            model = _improve(model, stretches, share)
     held = spark.sparkContext.broadcast((model, tokens, kinds))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

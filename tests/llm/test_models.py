@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from keyedlog.llm import language_id, toxicity
+from keyedlog.llm import hidden_markov, language_id, toxicity
 from keyedlog.llm.fingerprints import add_fingerprints, lexicon, likeness
 from keyedlog.llm.hidden_markov import score_likelihood
 
@@ -44,7 +44,7 @@ def test_toxic_words_with_gaps(spark, docs):
 def test_likelihood_counts_and_base(docs):
     rows = [(i, t) for i, t, _ in _languages(30)] + ODD
     table = docs(rows).withColumn("learn", F.col("doc_id") < 20)
-    found = {r.doc_id: r for r in score_likelihood(table, warm_up=2, rounds=1).collect()}
+    found = {r.doc_id: r for r in score_likelihood(table, rounds=3).collect()}
     learned = [w for i, t in rows if i is not None and i < 20 for w in [*t.split(), None]]
     n, v = len(learned), len(set(learned))
     for i, t in rows:
@@ -54,6 +54,13 @@ def test_likelihood_counts_and_base(docs):
         assert abs(found[i].base_score - base) < 1e-6 and found[i].score < 0
 
 
+def test_every_training_round_reads_all_texts(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(hidden_markov, "_improve", lambda model, stretches, share: seen.append(stretches.count()) or model)
+    score_likelihood(spark.range(0, 520, 1, 520).selectExpr("id as doc_id", "concat('w', id) as text", "true as learn"))
+    assert set(seen) == {520}
+
+
 def test_fingerprints_of_edits(docs):
     rng = random.Random(2)
     rows = [(i, " ".join(f"t{rng.randrange(3000)}" for _ in range(120))) for i in range(60)]

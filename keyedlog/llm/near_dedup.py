@@ -1,6 +1,6 @@
 """Near-duplicate documents by HyperMinHash sketches of their word shingles.
 
-Each document's distinct shingles fall into 256 buckets.  A bucket keeps its smallest hash as a
+Each document's distinct shingles fall into 512 buckets.  A bucket keeps its smallest hash as a
 register of 16 bits: the count of leading zeros and the ten bits that follow.  Six registers
 together are a band, and documents that share a band are candidates.  The share of equal
 registers, corrected for registers that collide by chance, drops candidates far below the wanted
@@ -8,7 +8,7 @@ similarity; the others are confirmed on their full shingle sets.
 
 With few shingles, empty buckets are filled from further rounds of hashing, so that two sets agree
 in a register with a probability equal to their Jaccard similarity, whatever their sizes.  At a
-similarity of 0.75 all 42 bands differ for about three pairs in ten thousand, at 0.8 in a million.
+similarity of 0.75 all 85 bands differ for about six pairs in a hundred million.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from keyedlog.llm.components import connected_components
 from keyedlog.llm.words import U64, mix, sequences, shingle_sets, word_blocks
 from keyedlog.session import scratch_scope, stage
 
-REGISTERS, PER_BAND, MANTISSA, ROUNDS = 256, 6, 10, 7
-_TOP = U64(56)
+REGISTERS, PER_BAND, MANTISSA, ROUNDS = 512, 6, 10, 7
+_TOP = U64(55)
 _BOUNDS = np.arange(REGISTERS, dtype=U64) << _TOP
 _SEEDS = mix(np.arange(1, ROUNDS + REGISTERS + 1, dtype=U64) * U64(0x9E3779B97F4A7C15))
 # Chance that two unrelated registers are equal: the same leading zeros (about a third) and mantissa.
@@ -35,14 +35,14 @@ _MARGIN = 5
 
 
 def registers(hashes: np.ndarray) -> np.ndarray:
-    """The 256 registers of a sorted, non-empty set of 64-bit hashes."""
+    """The 512 registers of a sorted, non-empty set of 64-bit hashes."""
     least = np.zeros(REGISTERS, U64)
     empty = np.ones(REGISTERS, bool)
     for r in range(ROUNDS + 1):
         own = np.sort(mix(hashes ^ _SEEDS[r - 1])) if r else hashes
         at = np.searchsorted(own, _BOUNDS)
         fill = empty & (np.append(at[1:], len(own)) > at)
-        least[fill] = own[at[fill]] << U64(8)
+        least[fill] = own[at[fill]] << U64(9)
         empty &= ~fill
         if not empty.any():
             break
@@ -128,7 +128,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame
     Equal shingle sets collapse into one class first, so copies are never paired.  In each band
     every class is then compared with one of them only, a different one in each band; a second pass
     compares just those members of a band that the first left in different components.  So a group
-    of near copies costs a few dozen comparisons for each member.
+    of near copies costs at most 85 comparisons for each member in the first pass.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     with scratch_scope(docs.sparkSession):

@@ -6,7 +6,7 @@ import numpy as np
 
 from keyedlog.llm.components import connected_components
 from keyedlog.llm.line_dedup import remove_repeated_lines
-from keyedlog.llm.near_dedup import near_duplicates, registers
+from keyedlog.llm.near_dedup import band_keys, near_duplicates, registers
 from keyedlog.llm.substring_dedup import remove_repeated_sequences
 from keyedlog.llm.words import U64
 
@@ -55,6 +55,14 @@ def test_registers_agree_as_often_as_sets_overlap():
     assert abs(np.mean(same) - 0.8) < 0.02
 
 
+def test_similar_sets_share_a_band():
+    rng = np.random.default_rng(6)
+    for _ in range(20000):
+        x = rng.integers(0, 2**63, 1600, dtype=U64) * U64(2)
+        a, b = (band_keys(registers(np.sort(own))) for own in (x[:1400], x[200:]))
+        assert (a == b).any()
+
+
 def test_components_of_a_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 40), (7, 7), (None, 3)], "a long, b long")
     found = {r.id: r.component_id for r in connected_components(edges).collect()}

@@ -13,17 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedlog.functions.payload import utc_day
-from keyedlog.operators import keyed, positions
+from keyedlog.operators import keyed, positions, replay
 from keyedlog.operators.cells import visible_cells
 from keyedlog.operators.messages import (decode_records as _decode, extract_fields as _extract,
                                          format_messages as _format, message_envelope as _envelope,
                                          payload_fields, quarantine, valid_writes,
                                          validate_messages as _validate)
 from keyedlog.operators.processors import process_partitions as _process
-from keyedlog.operators.replay import replay_calls
 from keyedlog.plans import reports
 from keyedlog.plans.dedup_jobs import (accepted_writes, batch_backfill, compact_table, dedup_into_existing,
-                                       ttl_what_if as _ttl_what_if)
+                                       ttl_what_if as _ttl_what_if, write_snapshot)
 from keyedlog.plans.launch import check_launch_args, configured_runs
 from keyedlog.schemas import DAY_MS, DEFAULT_TTL_MS, POSITION
 from keyedlog.session import scratch_path, scratch_scope
@@ -154,25 +153,18 @@ def kv_set_if_absent(spark: SparkSession, root: str, at_ms: int = SPAN_START) ->
 
 def kv_set_if_absent_ttl(spark: SparkSession, root: str) -> DataFrame:
     """Conditional writes with their own TTLs over the whole call history, on an empty table."""
-    out = replay_calls(None, _calls(spark, root), SPAN_END, ops=("set_if_absent",))
-    return out.where((F.col("_out") == "outcome") & (F.col("result") == "true")).select(
-        "call_id", "table_name", "row_key", "val", "write_ms", "expires_ms")
+    return replay.conditional_writes(_calls(spark, root))
 
 
 def store_call_replay(spark: SparkSession, root: str, as_of_ms: int = SPAN_END) -> DataFrame:
     """Final contents of the exported tables after replaying the call log; a new snapshot."""
-    out = replay_calls(_cells(spark, root), _calls(spark, root), as_of_ms)
-    final = out.where(F.col("_out") == "final").select(
-        "table_name", "row_key", "val", "write_ms", "expires_ms")
-    path = scratch_path(spark, "replayed-tables")
-    final.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(final.schema).parquet(path)
+    with scratch_scope(spark):
+        return write_snapshot(replay.replayed_tables(_cells(spark, root), _calls(spark, root), as_of_ms), scratch_path(spark, "replayed-tables"))
 
 
 def store_call_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """The answer of every logged call when the log is replayed in order."""
-    out = replay_calls(_cells(spark, root), _calls(spark, root), SPAN_END)
-    return out.where(F.col("_out") == "outcome").select("call_id", "op", "result")
+    return replay.call_outcomes(_cells(spark, root), _calls(spark, root))
 
 
 # ---- per-message projections ------------------------------------------------------------------

@@ -81,11 +81,12 @@ def kv_set(cells: DataFrame, calls: DataFrame, as_of_ms: int) -> DataFrame:
     """Upsert: the last write per key wins, stored or called, with its own expiry; keys whose
     latest write is live at ``as_of_ms``.  An overwritten value never comes back."""
     stored = own_cells(cells).select(
-        *ROW, "val", "write_ms", "expires_ms", F.lit(-1).cast("bigint").alias("_seq"))
+        *ROW, "val", "write_ms", "expires_ms", (F.col("write_ms") * 1000).alias("_us"), F.lit(-1).cast("bigint").alias("_seq"))
     sets = write_calls(calls, "set").where(F.col("usable")).select(
-        *ROW, "val", F.col("call_ms").alias("write_ms"), "expires_ms", F.col("call_id").alias("_seq"))
+        *ROW, "val", F.col("call_ms").alias("write_ms"), "expires_ms",
+        F.unix_micros("call_ts").alias("_us"), F.col("call_id").alias("_seq"))
     latest = stored.unionByName(sets).groupBy(*ROW).agg(
-        F.max(F.struct("write_ms", "_seq", "val", "expires_ms")).alias("_w"))
+        F.max(F.struct("_us", "_seq", "write_ms", "val", "expires_ms")).alias("_w"))
     return latest.where(live_at(F.col("_w.expires_ms"), F.lit(as_of_ms))).select(
         *ROW, F.col("_w.val").alias("val"), F.col("_w.write_ms").alias("write_ms"),
         F.col("_w.expires_ms").alias("expires_ms"))

@@ -1,145 +1,79 @@
-"""Replay of a keyed-table call log, in order, on top of exported tables.
-
-Each row key is an independent state machine: ``set`` and ``delete`` overwrite its state, and a
-``set_if_absent`` depends on whether the current value is live at the call's time, which in turn
-depends on every earlier call of that key.  The replay therefore hash-partitions the calls by
-(table_name, row_key), sorts each partition by key and call order (an external sort that spills),
-and folds each key's calls in a ``mapInPandas`` scan that keeps only the current key's cells in
-memory.  No key's history is ever collected into a list; the scan streams Arrow batches.
-
-Calls that cannot apply (NULL or empty row key, or a write without value) are answered
-``'error'`` without entering the scan.
-"""
+"""Replay of a keyed-table call log, in order, on top of exported tables."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyedlog.functions.ttl import LONGEST, ttl_ms
+from keyedlog.functions.ttl import expires_ms, ttl_ms
 from keyedlog.operators.cells import newest_versions
+from keyedlog.operators.timeline import BEFORE_ALL, accepted_conditional, applied_changes, change_id, live_values, seen_cells
 
 ROW = ["table_name", "row_key"]
+WRITES = ("set", "set_if_absent")
+
+
+def stored_changes(cells: DataFrame) -> DataFrame:
+    """The values of exported tables (family and qualifier ``i``) as sets before every call."""
+    own = newest_versions(cells.where((F.col("family") == "i") & (F.col("qualifier") == "i")))
+    return own.select(*ROW, F.lit(BEFORE_ALL).alias("at_ms"), change_id(0, F.lit(""), F.lit(0), F.lit(0).cast("long")).alias("id"),
+                      F.lit("set").alias("op"), "val", "write_ms", "expires_ms")
+
+
+def other_cells(cells: DataFrame) -> DataFrame:
+    """Newest versions of the exported cells that no call writes."""
+    return newest_versions(cells.where((F.col("family") != "i") | (F.col("qualifier") != "i")))
+
+
+def ordered_calls(calls: DataFrame) -> DataFrame:
+    """Calls with their place in (call_ts, call_id) order and whether they can take effect.
 
-_SCAN_IN = ["table_name", "row_key", "_kind", "family", "qualifier", "val", "write_ms", "expires_ms",
-            "call_id", "call_ms", "op", "ttl_ms"]
-
-SCAN_SCHEMA = ("_out string, call_id bigint, op string, result string, table_name string, "
-               "row_key string, val string, write_ms bigint, expires_ms bigint")
-
-
-def _num(x):
-    return None if x is None or pd.isna(x) else int(x)
-
-
-def _live(exp, at) -> bool:
-    return exp is None or at <= exp
-
-
-def _fold(as_of_ms: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur = None
-        cells: dict = {}
-        out: list[tuple] = []
-
-        def final(key):
-            own = cells.get(("i", "i"))
-            if own is not None and _live(own[2], as_of_ms):
-                out.append(("final", None, None, None, key[0], key[1], own[0], own[1], own[2]))
-
-        for pdf in batches:
-            cols = [pdf[c].tolist() for c in _SCAN_IN]
-            for (table, rk, kind, fam, qual, val, wms, exp, cid, cms, op, ttl) in zip(*cols):
-                key = (table, rk)
-                if key != cur:
-                    if cur is not None:
-                        final(cur)
-                    cur, cells = key, {}
-                if kind == 0:
-                    cells[(fam, qual)] = (val, _num(wms), _num(exp))
-                    continue
-                t = _num(cms)
-                cid = _num(cid)
-                if op == "get":
-                    live = {q: v for (f, q), (v, _, e) in cells.items() if f == "i" and _live(e, t)}
-                    res = (json.dumps(dict(sorted(live.items())), separators=(",", ":"), ensure_ascii=False)
-                           if live else None)
-                    out.append(("outcome", cid, op, res, table, rk, None, None, None))
-                elif op == "exists":
-                    res = "true" if any(_live(e, t) for (_, _, e) in cells.values()) else "false"
-                    out.append(("outcome", cid, op, res, table, rk, None, None, None))
-                elif op == "delete":
-                    cells = {}
-                    out.append(("outcome", cid, op, "ok", table, rk, None, None, None))
-                elif op in ("set", "set_if_absent"):
-                    ttl = _num(ttl)
-                    exp_new = None if ttl is None else min(t + ttl, LONGEST)
-                    if op == "set_if_absent":
-                        own = cells.get(("i", "i"))
-                        if own is not None and _live(own[2], t):
-                            out.append(("outcome", cid, op, "false", table, rk, None, None, None))
-                            continue
-                        res = "true"
-                    else:
-                        res = "ok"
-                    cells[("i", "i")] = (val, t, exp_new)
-                    out.append(("outcome", cid, op, res, table, rk, val, t, exp_new))
-            if out:
-                yield _frame(out)
-                out = []
-        if cur is not None:
-            final(cur)
-        if out:
-            yield _frame(out)
-
-    return run
-
-
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    cols = list(zip(*rows))
-    return pd.DataFrame({
-        "_out": list(cols[0]), "call_id": pd.array(cols[1], dtype="Int64"), "op": list(cols[2]),
-        "result": list(cols[3]), "table_name": list(cols[4]), "row_key": list(cols[5]),
-        "val": list(cols[6]), "write_ms": pd.array(cols[7], dtype="Int64"),
-        "expires_ms": pd.array(cols[8], dtype="Int64")})
-
-
-def replay_calls(cells: DataFrame | None, calls: DataFrame, as_of_ms: int,
-                 ops: tuple[str, ...] = ("get", "exists", "set", "set_if_absent", "delete")) -> DataFrame:
-    """Fold the call log over the exported cells.
-
-    Returns rows of two kinds: ``_out = 'outcome'`` per call (``result`` as the API returns it,
-    and for applied writes the written val, write_ms, expires_ms) and ``_out = 'final'`` per
-    row key whose own cell is live at ``as_of_ms``.
+    A call without a row key, or a write without a value, is not ``usable``.
     """
-    c = calls.where(F.col("op").isin(list(ops))).select(
-        "call_id", "op", *ROW, "val", F.unix_millis("call_ts").alias("call_ms"),
-        ttl_ms(F.col("timeout"), F.col("time_unit")).alias("ttl_ms"))
-    usable = (F.col("row_key").isNotNull() & (F.col("row_key") != "")
-              & (~F.col("op").isin("set", "set_if_absent") | F.col("val").isNotNull()))
-    failing = c.where(~usable).select(
-        F.lit("outcome").alias("_out"), "call_id", "op", F.lit("error").alias("result"), *ROW,
-        F.lit(None).cast("string").alias("val"), F.lit(None).cast("bigint").alias("write_ms"),
-        F.lit(None).cast("bigint").alias("expires_ms"))
-    steps = c.where(usable).select(
-        *ROW, F.lit(1).alias("_kind"), F.lit(None).cast("string").alias("family"),
-        F.lit(None).cast("string").alias("qualifier"), "val", F.lit(None).cast("bigint").alias("write_ms"),
-        F.lit(None).cast("bigint").alias("expires_ms"), "call_id", "call_ms", "op", "ttl_ms")
-    if cells is not None:
-        init = newest_versions(cells).select(
-            *ROW, F.lit(0).alias("_kind"), "family", "qualifier", "val", "write_ms", "expires_ms",
-            F.lit(None).cast("bigint").alias("call_id"), F.lit(None).cast("bigint").alias("call_ms"),
-            F.lit(None).cast("string").alias("op"), F.lit(None).cast("bigint").alias("ttl_ms"))
-        steps = init.unionByName(steps)
-    n = int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (steps.repartition(n, *ROW)
-               .sortWithinPartitions(*ROW, "_kind", "call_ms", "call_id"))
-    # As text, since pandas holds columns of numbers with gaps as floats, which cannot hold every id.
-    numbers = {"write_ms", "expires_ms", "call_id", "call_ms", "ttl_ms"}
-    ordered = ordered.select(*[F.col(c).cast("string").alias(c) if c in numbers else c for c in _SCAN_IN])
-    scanned = ordered.mapInPandas(_fold(as_of_ms), SCAN_SCHEMA)
-    return scanned.unionByName(failing)
+    at = F.unix_millis("call_ts")
+    ttl = ttl_ms(F.col("timeout"), F.col("time_unit"))
+    return calls.select(
+        *ROW, at.alias("at_ms"), change_id(2, F.lit(""), F.unix_micros("call_ts") % 1000, F.col("call_id")).alias("id"), "op", "val",
+        at.alias("write_ms"), expires_ms(at, ttl).alias("expires_ms"), "call_id",
+        ((F.coalesce("row_key", F.lit("")) != "") & (~F.col("op").isin(*WRITES) | F.col("val").isNotNull())).alias("usable"))
+
+
+def changing(calls: DataFrame) -> DataFrame:
+    """The usable calls that can change a table."""
+    return calls.where(F.col("usable") & F.col("op").isin(*WRITES, "delete")).select(
+        *ROW, "at_ms", "id", "op", "val", "write_ms", "expires_ms")
+
+
+def conditional_writes(calls: DataFrame) -> DataFrame:
+    """The set-if-absent calls that apply, with their own times-to-live, on an empty table."""
+    writes = ordered_calls(calls.where(F.col("op") == "set_if_absent")).where("usable")
+    accepted = accepted_conditional(writes.select(*ROW, "at_ms", "id", "expires_ms"), ROW)
+    return writes.join(accepted, "id", "left_semi").select("call_id", *ROW, "val", "write_ms", "expires_ms")
+
+
+def replayed_tables(cells: DataFrame, calls: DataFrame, as_of_ms: int) -> DataFrame:
+    """Values of the exported tables live at ``as_of_ms`` after all calls."""
+    applied = applied_changes(stored_changes(cells).unionByName(changing(ordered_calls(calls))), ROW)
+    return live_values(applied, ROW, as_of_ms).select(*ROW, "val", "write_ms", "expires_ms")
+
+
+def as_json_object(found: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``result``: the cells found as one JSON object of qualifier to value, qualifiers in order."""
+    pairs = F.sort_array(F.collect_list(F.struct("qualifier", "val")))
+    return found.groupBy(*by).agg(F.to_json(F.map_from_entries(pairs)).alias("result"))
+
+
+def call_outcomes(cells: DataFrame, calls: DataFrame) -> DataFrame:
+    """``call_id, op, result``: the answer of every call when the log is replayed in order."""
+    calls = ordered_calls(calls)
+    applied = applied_changes(stored_changes(cells).unionByName(changing(calls)), ROW)
+    reads = calls.where(F.col("usable") & F.col("op").isin("get", "exists"))
+    found = seen_cells(reads, applied, other_cells(cells), ROW).join(reads.select("id", "op"), "id")
+    answers = (as_json_object(found.where((F.col("op") == "get") & (F.col("family") == "i")), ["id"])
+               .unionByName(found.where(F.col("op") == "exists").select("id", F.lit("true").alias("result")).distinct())
+               .unionByName(applied.where(F.col("op") == "set_if_absent").select("id", F.lit("true").alias("result"))))
+    result = (F.when(~F.col("usable"), "error").when(F.col("op").isin("set", "delete"), "ok")
+              .when(F.col("op") == "get", F.col("result")).otherwise(F.coalesce("result", F.lit("false"))))
+    return calls.join(answers, "id", "left").select("call_id", "op", result.alias("result"))

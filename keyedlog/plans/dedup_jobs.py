@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from keyedlog.operators.cells import newest_versions
 from keyedlog.operators.dedup import first_write_wins, seed_from_expiry
 from keyedlog.operators.messages import valid_writes
-from keyedlog.schemas import ACCEPTED_COLUMNS, DAY_MS, DEFAULT_TTL_MS
+from keyedlog.operators.timeline import accepted_conditional, change_id
+from keyedlog.schemas import ACCEPTED_COLUMNS, DAY_MS, DEFAULT_TTL_MS, POSITION
 from keyedlog.session import scratch_path, scratch_scope, stage
 
 
@@ -63,20 +64,18 @@ def dedup_into_existing(records: DataFrame, cells: DataFrame, table_name: str,
 def ttl_what_if(records: DataFrame, ttl_days: Sequence[int] = (1, 3, 10, 30)) -> DataFrame:
     """Accepted, distinct-key and suppressed counts of the dedup rule under several TTLs.
 
-    All TTLs run in one fold: each write is fanned out once per TTL (a fixed, small list) and the
-    TTL becomes part of the grouping key, with buckets as wide as the smallest TTL.
+    Each write is fanned out once per TTL (a fixed, small list), and all TTLs are decided together.
+    A key's first write is always accepted, so every TTL keeps the same keys.
     """
-    writes = valid_writes(records, distinct=True)
-    writes = stage(writes, "valid-writes")
-    fanned = (writes.withColumn("ttl_days", F.explode(F.array(*[F.lit(int(d)) for d in ttl_days])))
-              .withColumn("_ttl_ms", F.col("ttl_days").cast("bigint") * F.lit(DAY_MS)))
-    acc = first_write_wins(fanned, ttl_col="_ttl_ms", bucket_ms=min(ttl_days) * DAY_MS,
-                           group_cols=["ttl_days"])
-    total = writes.count()
-    return (acc.groupBy("ttl_days")
-            .agg(F.count(F.lit(1)).alias("accepted"), F.count_distinct("key").alias("keys"))
-            .select(F.col("ttl_days").cast("int"), "accepted", "keys",
-                    (F.lit(total) - F.col("accepted")).alias("suppressed")))
+    writes = stage(valid_writes(records, distinct=True), "valid-writes")
+    days = F.explode(F.array(*[F.lit(int(d)) for d in ttl_days])).alias("ttl_days")
+    fanned = writes.drop("val").select("*", days).select(
+        "ttl_days", "key", F.col("write_ms").alias("at_ms"), change_id(F.col("ttl_days"), *map(F.col, POSITION)).alias("id"),
+        (F.col("write_ms") + F.col("ttl_days").cast("long") * F.lit(DAY_MS)).alias("expires_ms"))
+    accepted = accepted_conditional(fanned, ["ttl_days", "key"])
+    total, keys = writes.agg(F.count(F.lit(1)), F.count_distinct("key")).first()
+    return (accepted.groupBy(F.col("id.source").alias("ttl_days")).agg(F.count(F.lit(1)).alias("accepted"))
+            .select("ttl_days", "accepted", F.lit(keys).cast("long").alias("keys"), (F.lit(total) - F.col("accepted")).alias("suppressed")))
 
 
 def compact_table(table: DataFrame, path: str, as_of_ms: int) -> DataFrame:

@@ -4,7 +4,7 @@ import datetime as dt
 import json
 
 from keyedlog.operators import keyed
-from keyedlog.operators.replay import replay_calls
+from keyedlog.operators.replay import call_outcomes, conditional_writes, replayed_tables
 
 CELLS = "table_name string, row_key string, family string, qualifier string, val string, write_ts timestamp, ttl_ms bigint"
 CALLS = ("call_id bigint, call_ts timestamp, op string, table_name string, row_key string, val string, "
@@ -99,9 +99,9 @@ def test_replay_matches_sequential_model(spark):
         rows.append((rng.randrange(0, 400), op, key, val, timeout, unit))
     calls = calls_df(spark, rows)
     cells = cells_df(spark)
-    out = replay_calls(cells, calls, 300).collect()
-    outcomes = {r.call_id: r.result for r in out if r._out == "outcome"}
-    final = {(r.table_name, r.row_key): (r.val, r.write_ms, r.expires_ms) for r in out if r._out == "final"}
+    base = int((T0 - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+    outcomes = {r.call_id: r.result for r in call_outcomes(cells, calls).collect()}
+    final = {(r.table_name, r.row_key): (r.val, r.write_ms, r.expires_ms) for r in replayed_tables(cells, calls, base + 300).collect()}
     model_cells = [(r.table_name, r.row_key, r.family, r.qualifier, r.val,
                     int((r.write_ts - T0).total_seconds() * 1000), r.ttl_ms) for r in cells.collect()]
     model_calls = []
@@ -109,11 +109,25 @@ def test_replay_matches_sequential_model(spark):
         mult = dict(units).get(unit)
         ttl = timeout * mult if (timeout is not None and timeout > 0 and mult) else None
         model_calls.append((cid, int((at(ms) - dt.datetime(1970, 1, 1)).total_seconds() * 1000), op, "t", key, val, ttl))
-    base = int((T0 - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
     model_cells = [(a, b, c, d, e, base + f, g) for a, b, c, d, e, f, g in model_cells]
     exp_out, exp_final = model_replay(model_cells, model_calls, base + 300)
     assert outcomes == exp_out
     assert final == exp_final
+    alone, _ = model_replay([], [c for c in model_calls if c[2] == "set_if_absent"], base + 300)
+    assert {r.call_id for r in conditional_writes(calls).collect()} == {c for c, result in alone.items() if result == "true"}
+
+
+def test_calls_within_one_millisecond_keep_their_order(spark):
+    # The later call has the smaller id.
+    calls = spark.createDataFrame(
+        [(2, T0 + dt.timedelta(microseconds=100), "set", "t", "k", "first", None, None),
+         (1, T0 + dt.timedelta(microseconds=900), "set", "t", "k", "last", None, None),
+         (4, T0 + dt.timedelta(microseconds=100), "set_if_absent", "t", "n", "first", None, None),
+         (3, T0 + dt.timedelta(microseconds=900), "set_if_absent", "t", "n", "last", None, None)], CALLS)
+    none, base = cells_df(spark).limit(0), int((T0 - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+    assert [r.val for r in keyed.kv_set(none, calls, base).collect()] == ["last"]
+    assert {r.row_key: r.val for r in replayed_tables(none, calls, base).collect()} == {"k": "last", "n": "first"}
+    assert [r.call_id for r in conditional_writes(calls).collect()] == [4]
 
 
 def test_set_if_absent_batch_flags(spark):

@@ -123,7 +123,8 @@ def seen_cells(reads: DataFrame, applied: DataFrame, others: DataFrame, keys: Se
     own = (both.where(F.col("_value").isNull() & (F.col("_found.op") != "delete") & live_at(F.col("_found.expires_ms"), F.col("at_ms")))
            .select("id", F.lit("i").alias("family"), F.lit("i").alias("qualifier"), "_found.val", "_found.write_ms"))
     ended = applied.where(F.col("op") == "delete").groupBy(*keys).agg(F.min(F.struct("at_ms", "id")).alias("_ended"))
-    rest = (reads.select(*keys, "at_ms", "id").join(others.join(ended, keys, "left"), keys)
+    rest_of_row = others.select(*keys, "family", "qualifier", "val", "write_ms", "expires_ms")
+    rest = (reads.select(*keys, "at_ms", "id").join(rest_of_row.join(ended, keys, "left"), keys)
             .where(live_at(F.col("expires_ms"), F.col("at_ms")) & (F.col("_ended").isNull() | (F.struct("at_ms", "id") < F.col("_ended"))))
             .select("id", "family", "qualifier", "val", "write_ms"))
     return own.unionByName(rest)

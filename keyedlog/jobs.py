@@ -20,12 +20,13 @@ from keyedlog.operators.messages import (decode_records as _decode, extract_fiel
                                          payload_fields, quarantine, valid_writes,
                                          validate_messages as _validate)
 from keyedlog.operators.processors import process_partitions as _process
-from keyedlog.plans import reports
+from keyedlog.operators.shared import gets_as_of
+from keyedlog.plans import repair, reports
 from keyedlog.plans.dedup_jobs import (accepted_writes, batch_backfill, compact_table, dedup_into_existing,
                                        ttl_what_if as _ttl_what_if, write_snapshot)
 from keyedlog.plans.launch import check_launch_args, configured_runs
 from keyedlog.schemas import DAY_MS, DEFAULT_TTL_MS, POSITION
-from keyedlog.session import scratch_path, scratch_scope
+from keyedlog.session import scratch_path, scratch_scope, stage
 from keyedlog.sources import log
 from keyedlog.sources.archive import archive_records, without_deleted
 from keyedlog.sources.tables import read_records, read_table
@@ -65,11 +66,39 @@ def configured_job_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_invalid_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Messages that cannot become writes, with their reason and decoded body."""
-    q = quarantine(read_records(spark, root))
-    path = scratch_path(spark, "quarantine")
-    q.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(q.schema).parquet(path)
+    """Messages that cannot become writes, with their reason and decoded body, in a table of their own;
+    the valid ones go on into the keyed table."""
+    batch_backfill(spark, read_records(spark, root))
+    return write_snapshot(quarantine(read_records(spark, root)), scratch_path(spark, "quarantine"))
+
+
+def quarantine_reprocess(spark: SparkSession, root: str, at_ms: int = SPAN_END) -> DataFrame:
+    """Read quarantined messages again with known repairs; those now valid are written into the keyed
+    table where their id has no live value, and the rest stay in quarantine."""
+    table_path = scratch_path(spark, "keyed-table")
+    table = batch_backfill(spark, read_records(spark, root), table_path)
+    outcomes = repair.reprocess(quarantine(read_records(spark, root)), reports.current_view(table, at_ms), at_ms)
+    written = write_snapshot(outcomes, scratch_path(spark, "reprocessed"))
+    repair.reprocessed_writes(written, at_ms).write.mode("append").parquet(table_path)
+    return written.drop("timestamp")
+
+
+def dedup_late_repair(spark: SparkSession, root: str, topic: str = "ship.events", since_ms: int = ms("2026-03-08T00:00:00Z"),
+                      until_ms: int = ms("2026-03-12T00:00:00Z")) -> DataFrame:
+    """Repair the keyed table after one topic's messages of some days arrived only after all others.
+
+    Writes the changed rows beside the table and returns them."""
+    records, at = read_records(spark, root), F.unix_millis("timestamp")
+    late = (F.col("topic") == topic) & (at >= since_ms) & (at < until_ms)
+    table = batch_backfill(spark, records.where(~late))
+    return write_snapshot(repair.late_repair(table, records.where(~late), records.where(late)), scratch_path(spark, "repair"))
+
+
+def dedup_state_size(spark: SparkSession, root: str, lateness_ms: int = 3 * DAY_MS) -> DataFrame:
+    """Per daily batch: keys whose expiry the streaming dedup job must keep, and writes it holds back."""
+    records = read_records(spark, root)
+    arrived = stage(positions.arrival_days(records.select(*POSITION, "timestamp").distinct()), "arrived")
+    return reports.state_sizes(arrived, valid_writes(records), dedup_batch_backfill(spark, root), lateness_ms)
 
 
 def record_archive_by_topic(spark: SparkSession, root: str) -> DataFrame:
@@ -125,6 +154,11 @@ def kv_get(spark: SparkSession, root: str) -> DataFrame:
     return keyed.kv_get(_cells(spark, root), _calls(spark, root))
 
 
+def kv_get_as_of(spark: SparkSession, root: str, table_name: str = "dedup_main") -> DataFrame:
+    """What each logged get call saw in the table that the log and the callers write together."""
+    return gets_as_of(read_records(spark, root), _cells(spark, root), _calls(spark, root), table_name)
+
+
 def kv_exists(spark: SparkSession, root: str) -> DataFrame:
     """Answer every logged exists call: whether the row has a live cell in any family then."""
     return keyed.kv_exists(_cells(spark, root), _calls(spark, root))

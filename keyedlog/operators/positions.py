@@ -88,6 +88,13 @@ def max_before(df: DataFrame, groups: list[str], order: str, value: str, chunk:
     return scanned.withColumn(out, F.greatest("_inner", "_carry")).drop("_chunk", "_inner", "_carry")
 
 
+def arrival_days(records: DataFrame, chunk: int = SCAN_CHUNK) -> DataFrame:
+    """``records`` with ``batch_day``: the UTC day that had come when each message arrived, taken from the
+    newest timestamp at or below its offset in its partition."""
+    seen = max_before(records.withColumn("_ts", F.col("timestamp")), TP, "offset", "_ts", chunk, "_prior")
+    return seen.withColumn("batch_day", utc_day(F.greatest("timestamp", "_prior"))).drop("_ts", "_prior")
+
+
 def late_records(records: DataFrame, chunk: int = SCAN_CHUNK) -> DataFrame:
     """Messages older than some message at a lower offset of the same partition, with
     ``lateness_ms`` behind the newest such message."""

@@ -177,3 +177,38 @@ def approx_quantiles(df: DataFrame, group_col: str, value_col: str, qs: Sequence
                                     F.max(value_col).alias("_max"))
     return agg.select(group_col, "_n", *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(names)],
                       F.col("_max").cast("bigint").alias("_max"))
+
+
+def state_sizes(arrived: DataFrame, writes: DataFrame, accepted: DataFrame, lateness_ms: int) -> DataFrame:
+    """What the streaming dedup job has to remember after each daily batch.
+
+    ``arrived`` names each message's ``batch_day``.  ``limit_ms`` is the newest time read so far minus the
+    allowed lateness.  ``kept_keys`` have a value accepted before it that expires at or after it, and
+    ``held_writes`` are the valid writes read but not yet before it.  Every value and write counts for an
+    interval of batches, so it adds one where this begins and takes one away where it ends; only the
+    batches themselves, one row a day, are then summed up in order.
+    """
+    newest = arrived.groupBy("batch_day").agg(F.max(F.unix_millis("timestamp")).alias("_max"))
+    in_order = Window.orderBy("batch_day")
+    batches = newest.select("batch_day", (F.max("_max").over(in_order) - F.lit(lateness_ms)).alias("limit_ms"),
+                            F.row_number().over(in_order).alias("batch")).collect()
+    days = {b.batch_day: b.batch for b in batches}
+    if not days:
+        return newest.select("batch_day", F.col("_max").alias("limit_ms"), F.lit(0).cast("long").alias("kept_keys"), F.lit(0).cast("long").alias("held_writes"))
+    limits = F.array(*[F.lit(b.limit_ms).cast("long") for b in batches])
+
+    def first_beyond(ms: str):
+        """The first batch whose limit lies after a time."""
+        return F.size(F.filter(limits, lambda limit: limit <= F.col(ms))) + 1
+
+    own = F.element_at(F.create_map(*[F.lit(x) for pair in days.items() for x in pair]), F.col("batch_day"))
+    held = (writes.join(arrived.select(*POSITION, own.alias("_begin")).distinct(), POSITION)
+            .select(F.col("_begin"), first_beyond("write_ms").alias("_end"), F.lit(0).alias("_kept")).where("_begin < _end"))
+    kept = accepted.select(first_beyond("write_ms").alias("_begin"), first_beyond("expires_ms").alias("_end"), F.lit(1).alias("_kept"))
+    steps = held.unionByName(kept).select(
+        "_kept", F.inline(F.array(F.struct(F.col("_begin").alias("batch"), F.lit(1).alias("_step")), F.struct(F.col("_end").alias("batch"), F.lit(-1).alias("_step")))))
+    change = steps.groupBy("batch").agg(*[F.sum(F.when(F.col("_kept") == k, F.col("_step")).otherwise(0)).alias(f"_{k}") for k in (0, 1)])
+    every = writes.sparkSession.createDataFrame([tuple(b) for b in batches], "batch_day date, limit_ms long, batch int")
+    so_far = Window.orderBy("batch")
+    return every.join(change, "batch", "left").select(
+        "batch_day", "limit_ms", F.coalesce(F.sum("_1").over(so_far), F.lit(0)).alias("kept_keys"), F.coalesce(F.sum("_0").over(so_far), F.lit(0)).alias("held_writes"))

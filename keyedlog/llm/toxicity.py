@@ -22,6 +22,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from keyedlog.llm.splits import bounded_sample, fold
 from keyedlog.llm.words import U64, Words, mix, powers, word_blocks
+from keyedlog.session import stage
 
 LENGTH, SPAN, DECAY = 4, 7, 0.6
 _EDGE, _OTHER = 30, 31
@@ -202,14 +203,26 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def train(docs: DataFrame, per_label: int = 6000, landmarks: int = 200, others: int = 100_000,
-          active: int = 8000) -> ToxicityModel:
+def _most_toxic(words: DataFrame, table: np.ndarray, n: int) -> list[bytes]:
+    """The ``n`` words that a machine finds most toxic, the worst first."""
+    held = words.sparkSession.sparkContext.broadcast(table)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                found = _decide(held.value, *_codes([np.frombuffer(t, np.uint8) for t in batch.column(0).to_pylist()]))
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], ["word", "found"])
+    worst = words.mapInArrow(run, "word binary, found double").orderBy(F.desc("found"), "word").limit(n).collect()
+    return [bytes(r.word) for r in worst]
+
+
+def train(docs: DataFrame, per_label: int = 6000, landmarks: int = 200, active: int = 8000) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``, ``toxic`` 0 or 1; null labels are ignored).
 
     About ``per_label`` whole texts of each label are used at most.  Words that stand in toxic texts
-    far more often than chance allows are the positive examples; up to ``others`` words of the
-    other texts, common ones first, are the negative ones, of which the machine works on the
-    ``active`` most common and those it mistakes most.  The strongest words and those most easily
+    far more often than chance allows are the positive examples.  The words of the other texts are
+    the negative ones: the machine works on the ``active`` most common and, after each of its steps,
+    on those of all others that it mistakes most, which tasks look for.  The strongest words and those most easily
     mistaken for them become ``landmarks``.  Without both labels, nothing is toxic.
     """
     sample = bounded_sample(docs.where("toxic is not null and text is not null"), "toxic", per_label)
@@ -223,31 +236,31 @@ def train(docs: DataFrame, per_label: int = 6000, landmarks: int = 200, others:
     seen = F.col("toxic") + F.col("clean")
     excess = (F.col("toxic") * F.log(F.greatest("toxic", F.lit(1)) / (seen * share))
               + F.col("clean") * F.log(F.greatest("clean", F.lit(1)) / (seen * (1 - share))))
-    counts = counts.withColumn("excess", F.when(F.col("toxic") > seen * share, excess).otherwise(0.0))
+    counts = stage(counts.withColumn("excess", F.when(F.col("toxic") > seen * share, excess).otherwise(0.0)), "words")
     # Words are so many that a few look toxic by chance; e^-14 of them is less than one.
     bad = counts.where("excess > 14").orderBy(F.desc("excess"), "word").limit(4 * landmarks).collect()
-    good = counts.where("clean > 0 and excess < 2").orderBy(F.desc("clean"), F.xxhash64("word")).limit(others).select("word").toArrow()
+    good = counts.where("clean > 0 and excess < 2")
     if not bad:
         return ToxicityModel()
-    positive, negative = [bytes(r.word) for r in bad], good["word"].to_pylist()
+    positive = [bytes(r.word) for r in bad]
+    used = [bytes(r.word) for r in good.orderBy(F.desc("clean"), F.xxhash64("word")).limit(active).collect()]
     heavy = np.array([r.toxic for r in bad], float)
-    heavy *= active / 2 / heavy.sum()
-    codes, first = _codes([np.frombuffer(t, np.uint8) for t in negative])
-    chosen, used = positive[:landmarks // 2], list(range(min(active, len(negative))))
+    heavy /= heavy.sum()
+    chosen = positive[:landmarks // 2]
     for last in (False, False, False, False, True):
         features = _features(chosen)
-        own = _codes([np.frombuffer(t, np.uint8) for t in positive + [negative[i] for i in used] + chosen])
+        own = _codes([np.frombuffer(t, np.uint8) for t in positive + used + chosen])
         kernel = _kernel(*own, features)
         values, vectors = np.linalg.eigh(kernel[-len(chosen):])
         strong = values > 1e-6 * values.max()
         root = vectors[:, strong] / np.sqrt(values[strong])
         y = np.concatenate([np.ones(len(positive)), -np.ones(len(used))])
-        w = _machine(kernel[:-len(chosen)] @ root, y, np.concatenate([heavy, np.ones(len(used))]))
+        w = _machine(kernel[:-len(chosen)] @ root, y, np.concatenate([heavy * len(used), np.ones(len(used))]))
         table, bias = _table(features, root @ w[:-1]), float(w[-1])
         if not last:  # the harmless words that look most toxic are learned from, and some are landmarks
-            hard = np.argsort(-_decide(table, codes, first))[:active // 2].tolist()
+            hard = _most_toxic(good.select("word"), table, active // 2)
             used = list(dict.fromkeys(used + hard))
-            chosen = list(dict.fromkeys(chosen + [negative[i] for i in hard[:landmarks // 4]]))
+            chosen = list(dict.fromkeys(chosen + hard[:landmarks // 4]))
     model = ToxicityModel(table)
     held = sample.sparkSession.sparkContext.broadcast(model)
 
@@ -273,10 +286,14 @@ def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("toxicity", DoubleType())]))
 
 
-def train_on_labels(spark, folder: str) -> ToxicityModel:
-    """Model of the ``labels`` table, learned from four fifths of its documents."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(fold("doc_id", 5) != 0)
-    return train(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").join(labels, "doc_id"))
+def train_on_labels(spark, folder: str, per_label: int = 6000) -> ToxicityModel:
+    """Model of the ``labels`` table, learned from four fifths of its documents.
+
+    The sample is drawn from the labels alone, so only the texts in it are read into a table."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    drawn = bounded_sample(labels.where("toxic is not null").where(fold("doc_id", 5) != 0), "toxic", per_label)
+    texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return train(stage(texts, "labelled"), per_label)
 
 
 def toxicity_report(spark, folder: str) -> DataFrame:

@@ -120,10 +120,6 @@ def train(docs: DataFrame, per_language: int = 3000, usual: float = 0.2, least:
     return LanguageFilter.build(languages, [gram[used & (lang == x)] for x in languages])
 
 
-def _has_letter(text: str | None) -> bool:
-    return any(map(str.isalpha, text or ""))
-
-
 def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -142,15 +138,15 @@ def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
                 best = shares.argmax(axis=1)
                 top = np.sort(np.column_stack([shares, np.zeros(len(shares))]), axis=1)[:, -2:]
                 sure = np.where(top[:, 1] > 0, top[:, 1] / np.maximum(top.sum(axis=1), 1e-12), 0)
-                for i in np.flatnonzero(top[:, 1] == 0).tolist():
-                    if not _has_letter(batch.column(1)[begin + i].as_py()):
-                        best[i] = -1
+                mute = ~batch.column(2)[begin:end].to_numpy(zero_copy_only=False)
+                best[mute], sure[mute] = -1, 0
                 names += [model.languages[i] if i >= 0 and model.languages else UNDETERMINED for i in best.tolist()]
                 scores.append(sure)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names, pa.string()), pa.array(np.concatenate([*scores, np.empty(0)]), pa.float64())],
                 ["doc_id", "lang_pred", "score"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    return docs.select(F.col("doc_id").cast("long"), "text", lettered).mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
 def language_report(spark, folder: str) -> DataFrame:

@@ -69,7 +69,15 @@ def lexicon(docs: DataFrame, rare: float = 2e-4, common: float = 0.02) -> np.nda
     return np.sort(kept["term"].to_numpy().view(U64))
 
 
-def _prints(column: pa.Array, known: np.ndarray, near: np.ndarray) -> list[bytes]:
+def leading(known: np.ndarray) -> np.ndarray:
+    """Which leading bits the terms of a lexicon have, to rule out most others at once."""
+    near = np.zeros(1 << 22, bool)
+    near[known >> U64(42)] = True
+    return near
+
+
+def prints(column: pa.Array, known: np.ndarray, near: np.ndarray) -> list[bytes]:
+    """Fingerprints of a text column by a lexicon and its :func:`leading` bits."""
     out = []
     for begin, end, words in word_blocks(column):
         rows = np.repeat(np.arange(end - begin), words.counts)
@@ -112,21 +120,24 @@ def add_fingerprints(docs: DataFrame, terms: np.ndarray, columns: dict[str, str]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = held.value
-        near = np.zeros(1 << 22, bool)
-        near[known >> U64(42)] = True
+        near = leading(known)
         for batch in batches:
-            made = [pa.array(_prints(batch.column(i), known, near), pa.binary()).cast(pa.string()) for i in places]
+            made = [pa.array(prints(batch.column(i), known, near), pa.binary()).cast(pa.string()) for i in places]
             yield pa.RecordBatch.from_arrays([*batch.columns, *made], [*names, *new])
     return docs.mapInArrow(run, StructType([*docs.schema.fields, *(StructField(c, StringType()) for c in new)]))
 
 
-@F.arrow_udf(DoubleType())
-def _likeness(a: pa.Array, b: pa.Array) -> pa.Array:
-    x, y = (np.array(pc.cast(c.fill_null(""), pa.binary()).to_pylist(), f"S{3 * SIZES * DRAWS}") for c in (a, b))
-    x, y = x.view("S3").reshape(len(a), -1), y.view("S3").reshape(len(a), -1)
+def alike(a: list[bytes], b: list[bytes]) -> np.ndarray:
+    """Share of equal hashes of each two fingerprints; see :func:`likeness`."""
+    x, y = (np.array(c, f"S{3 * SIZES * DRAWS}").view("S3").reshape(len(c), -1) for c in (a, b))
     used = ((x != _NONE) | (y != _NONE)).sum(axis=1)
     same = ((x == y) & (x != _NONE)).sum(axis=1)
-    return pa.array(np.where(used > 0, same / np.maximum(used, 1), 1.0))
+    return np.where(used > 0, same / np.maximum(used, 1), 1.0)
+
+
+@F.arrow_udf(DoubleType())
+def _likeness(a: pa.Array, b: pa.Array) -> pa.Array:
+    return pa.array(alike(*(pc.cast(c.fill_null(""), pa.binary()).to_pylist() for c in (a, b))))
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:

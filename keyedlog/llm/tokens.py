@@ -8,6 +8,8 @@ whole, since only it knows how to cut them.
 
 from __future__ import annotations
 
+from array import array
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -24,6 +26,9 @@ _LATIN = np.ones(256, bool)
 _LATIN[0xC0:] = False
 _LATIN[0xC3:0xC9] = True
 _CACHED = 400_000
+# The character that stands for each byte in a byte-level vocabulary: printable ones for themselves.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARS = {b: b for b in _PRINTED} | {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - _PRINTED))}
 
 
 def cut_pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -60,15 +65,13 @@ class PieceEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.merges = self.tokenizer.model
         self.known: dict[int, bytes] = {}
 
-    def _whole(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
     def encode(self, column: pa.Array) -> list[np.ndarray]:
         """Ids of each text; null texts have none."""
         out: list[np.ndarray] = []
-        for begin, end, data, offsets in text_blocks(column, 4 << 20):
+        for begin, end, data, offsets in text_blocks(column):
             if not len(data):
                 out += [np.empty(0, np.uint32)] * (end - begin)
                 continue
@@ -87,17 +90,18 @@ class PieceEncoder:
             own = np.split(every, total[np.searchsorted(starts, offsets[1:-1])])
             if odd.any():
                 rows = np.flatnonzero(odd).tolist()
-                for r, x in zip(rows, self._whole([column[begin + r].as_py() for r in rows]), strict=True):
-                    own[r] = x
+                for r in rows:
+                    own[r] = np.array(self.tokenizer.encode(column[begin + r].as_py(), add_special_tokens=False).ids, np.uint32)
             out += own
         return out
 
     def _pieces(self, data: bytes, keys: list[int], starts: list[int], ends: list[int]) -> list[bytes]:
         if len(self.known) > _CACHED:
             self.known.clear()
-        known = self.known
-        new = [i for i, k in enumerate(keys) if k not in known]
-        texts = [data[starts[i]:ends[i]].decode("utf-8", "replace") for i in new]
-        for i, x in zip(new, self._whole(texts), strict=True):
-            known[keys[i]] = x.tobytes()
+        known, merges = self.known, self.merges
+        # A piece is not cut any further, so it goes to the merges alone.
+        text = data.decode("latin-1").translate(_BYTE_CHARS)
+        for key, a, b in zip(keys, starts, ends, strict=True):
+            if key not in known:
+                known[key] = array("I", [token.id for token in merges.tokenize(text[a:b])]).tobytes()
         return [known[k] for k in keys]

@@ -10,6 +10,7 @@ receives more than its share.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -82,12 +83,13 @@ def send(chunks: DataFrame, bits: int, find: Callable[..., tuple[np.ndarray, np.
         for batch in batches:
             for row in batch.to_pylist():
                 keys, facts = find(unpack(row["rows"]), *([row["answers"]] if "answers" in row else []))
-                cuts = shares(keys, bits)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([b for b, _, _ in cuts], pa.int32()), pa.array([row["chunk"]] * len(cuts), pa.int64()),
-                    pa.array([keys[i:j].tobytes() for _, i, j in cuts], pa.binary()),
-                    pa.array([None if facts is None else facts[i:j].tobytes() for _, i, j in cuts], pa.binary()),
-                ], ["bucket", "chunk", "keys", "facts"])
+                # A few buckets at a time, since every copy of a whole chunk's keys takes as much room again.
+                for cuts in batched(shares(keys, bits), 8):
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([b for b, _, _ in cuts], pa.int32()), pa.array([row["chunk"]] * len(cuts), pa.int64()),
+                        pa.array([keys[i:j].tobytes() for _, i, j in cuts], pa.binary()),
+                        pa.array([None if facts is None else facts[i:j].tobytes() for _, i, j in cuts], pa.binary()),
+                    ], ["bucket", "chunk", "keys", "facts"])
     return chunks.mapInArrow(run, _SENT)
 
 

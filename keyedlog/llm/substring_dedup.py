@@ -99,12 +99,13 @@ def _windows(width: int, k: int):
     """Distinct ``k``-word windows of a chunk that may be repeated, each with the smallest and the
     largest document that has it."""
     def find(batches: list[pa.RecordBatch], answers: list[bytes] | None) -> tuple[np.ndarray, np.ndarray]:
-        parsed = [(ids, words, *_symbols(words)) for ids, words in _blocks(batches)]
-        names, repeated = _cut(np.concatenate([x[2] for x in parsed]), width)
+        names, repeated = _cut(np.concatenate([_symbols(words)[0] for _, words in _blocks(batches)]), width)
         repeated |= np.frombuffer(b"".join(answers or []), bool)
         single = names[~repeated]
         keys, docs = [], []
-        for ids, words, own, low, high in parsed:
+        # Parsed a second time: a chunk's words take far more room than its text.
+        for ids, words in _blocks(batches):
+            own, low, high = _symbols(words)
             own = own >> U64(64 - width) << U64(64 - width)
             at = np.searchsorted(single, own)
             once = (at < len(single)) & (single[np.minimum(at, len(single) - 1)] == own) if len(single) else np.zeros(len(own), bool)
@@ -122,10 +123,14 @@ def _windows(width: int, k: int):
         keys, docs = np.concatenate(keys), np.concatenate(docs)
         order = np.argsort(keys, kind="stable")
         keys, docs = keys[order], docs[order]
+        del order
         heads = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.empty(0, int)
         if not len(heads):
             return keys, np.empty((0, 2), np.int64)
-        return keys[heads], np.stack([np.minimum.reduceat(docs, heads), np.maximum.reduceat(docs, heads)], axis=1)
+        ends = np.empty((len(heads), 2), np.int64)
+        np.minimum.reduceat(docs, heads, out=ends[:, 0])
+        np.maximum.reduceat(docs, heads, out=ends[:, 1])
+        return keys[heads], ends
     return find
 
 

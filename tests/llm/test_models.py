@@ -27,6 +27,15 @@ def test_language_of_held_out_texts(spark, docs):
     assert language_id.identify(docs([]), model).count() == 0
 
 
+def test_texts_without_letters_have_no_language(spark, docs):
+    # Dashes and digits stand in the English texts too, so their n-grams are known.
+    rows = [(i, f"the river {i} — and the {i} — hills, the sea", "en") for i in range(30)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    found = language_id.identify(docs([(1, "12 — 34 — 5"), (2, "———"), (3, "the 12 —"), (4, None), (5, "")]), model).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "und", 3: "en", 4: "und", 5: "und"}
+    assert all(r.score == 0 for r in found if r.lang_pred == "und")
+
+
 def test_toxic_words_with_gaps(spark, docs):
     rng = random.Random(7)
     plain = [f"{a}{b}{c}" for a in ("lo", "ma", "ti") for b in ("ren", "sol", "vek") for c in ("a", "um", "os")]

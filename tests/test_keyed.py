@@ -59,7 +59,10 @@ def model_replay(cells, calls, as_of):
         cur = state.setdefault((tb, key), {}).get((fam, qual))
         if cur is None or wms >= cur[1]:
             state[(tb, key)][(fam, qual)] = (val, wms, None if ttl is None else wms + ttl)
-    live = lambda e, t: e is None or t <= e
+
+    def live(expiry, t):
+        return expiry is None or t <= expiry
+
     out = {}
     for cid, ms, op, tb, key, val, ttl in sorted(calls, key=lambda c: (c[1], c[0])):
         if not key or (op in ("set", "set_if_absent") and val is None):

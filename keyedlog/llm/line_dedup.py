@@ -1,61 +1,77 @@
 """Removal of long lines and runs of lines that stand earlier in the corpus, found by winnowing.
 
 Every ``min_lines`` consecutive lines have a hash, and the smallest hash of each few neighbours is a
-fingerprint, and so is every single long line.  A repeated run shares its fingerprints with its first occurrence; from there the match
-is extended both ways, and the later copy of the run goes.
+fingerprint, and so is every single long line.  A repeated run shares its fingerprints with earlier
+occurrences.  From there the match is extended both ways, as far as the next fingerprint can be, and
+the later copy of the run goes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyedlog.session import scratch_scope, stage
 
 
+def _once(expression: str) -> Column:
+    """The expression as the output of a generator, so that later uses don't compute it again."""
+    return F.explode(F.array(F.expr(expression)))
+
+
+def _run(at: str, n: int) -> str:
+    """Hash of ``n`` lines from ``at`` on.  Unlike a slice, it doesn't copy the whole text's lines."""
+    return f"xxhash64({', '.join(f'get(hashes, {at} + {j})' for j in range(n))})"
+
+
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, window: int = 2, long_line: int = 50) -> DataFrame:
     """``docs`` (``doc_id``, ``text`` and any other columns) with repeated lines taken out of
     ``text``, and the columns ``n_lines`` and ``n_removed``.
 
     Lines are compared without surrounding spaces.  Any run of ``min_lines + window - 1`` lines or
-    more that also stands in a document with a smaller ``doc_id``, or further up in the same one, has
-    a fingerprint and loses its later copy; of shorter runs, down to ``min_lines``, those with a
-    fingerprint do.  A line of ``long_line`` characters or more is such a run by itself, as it can hold
-    a whole passage; shorter lines alone, like headings, stay.  Each fingerprint is compared with its first occurrence.  Null texts stay null
-    and have no lines.  Rows equal in ``doc_id`` and ``text`` don't shorten each other, and rows
-    without a ``doc_id`` come last.
+    more that also stands in a document with a smaller ``doc_id``, or further up in the same one,
+    loses its later copy as a whole; of shorter runs, down to ``min_lines``, those with a fingerprint
+    do.  A line of ``long_line`` characters or more is such a run by itself, as it can hold a whole
+    passage; shorter lines alone, like headings, stay.  Null texts stay null and have no lines.  Rows
+    equal in ``doc_id`` and ``text`` don't shorten each other, and rows without a ``doc_id`` come last.
+
+    The tables of fingerprints and of removed lines grow with the corpus, so they are never broadcast.
     """
     given = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     docs = docs.select(*given).withColumn("_row", F.xxhash64("doc_id", "text"))
-    grams = (f"if(size(lines) < {min_lines}, cast(array() as array<long>), "
-             f"transform(sequence(0, size(lines) - {min_lines}), i -> xxhash64(slice(lines.hash, i + 1, {min_lines}))))")
-    longs = f"transform(lines, x -> if(x.size >= {long_line}, x.hash, null))"
-    hashed = (docs.where("text is not null").dropDuplicates(["_row"])
-              .select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"), "_row",
-                      F.explode(F.array(F.expr(r"transform(split(text, '\n', -1), x -> struct(xxhash64(trim(x)) as hash, length(trim(x)) as size))"))).alias("lines"))
-              .select("doc", "_row", F.expr(grams).alias("grams"), F.expr(longs).alias("longs")))
+    # The lowest bit of a line's hash tells whether the line is long.
+    hashes = f"transform(split(text, '\\n', -1), x -> shiftleft(xxhash64(trim(x)), 1) + int(length(trim(x)) >= {long_line}))"
+    grams = (f"if(size(hashes) < {min_lines}, cast(array() as array<long>), "
+             f"transform(sequence(0, size(hashes) - {min_lines}), i -> {_run('i', min_lines)}))")
+    # Places are whole numbers, which Spark tells apart by hashing; structs it would compare pair by pair.
+    near = ", ".join(f"if(i + {j} < size(grams), struct(get(grams, i + {j}) as run, i + {j} as at), null)" for j in range(window))
+    places = (f"array_distinct(transform(if(size(grams) = 0, cast(array() as array<int>), sequence(0, greatest(size(grams) - {window}, 0))), "
+              f"i -> array_min(array({near})).at))")
+    minima = f"transform({places}, at -> struct(get(grams, at) as run, at))"
+    wider = "".join(
+        f", if(x.at >= {n - min_lines}, struct({_run(f'x.at - {n - min_lines}', n)} as run, x.at - {n - min_lines} as at, {n} as n), null)"
+        f", if(x.at + {n} <= size(hashes), struct({_run('x.at', n)} as run, x.at as at, {n} as n), null)"
+        for n in range(min_lines + 1, min_lines + window))
+    matches = f"transform({minima}, x -> struct(x.run as mark, array(struct(x.run as run, x.at as at, {min_lines} as n){wider}) as runs))"
+    longs = "transform(filter(transform(hashes, (h, i) -> struct(h as run, i as at, 1 as n)), x -> x.run & 1 = 1), x -> struct(x.run as mark, array(x) as runs))"
     with scratch_scope(docs.sparkSession):
-        hashed = stage(hashed, "lines")
-        minima = (f"array_distinct(transform(sequence(0, greatest(size(grams) - {window}, 0)), i -> "
-                  f"array_min(transform(slice(grams, i + 1, {window}), (g, j) -> struct(g as gram, i + j as at)))))")
-        singles = "transform(longs, (g, j) -> struct(g as gram, j as at))"
-        prints = hashed.select("doc", "_row", F.expr(f"inline(filter(concat({minima}, {singles}), x -> x.gram is not null))").alias("gram", "at"))
-        first = prints.groupBy("gram").agg(F.min(F.struct("doc", "_row", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        runs = (prints.join(first, "gram").where("struct(doc, _row, at) > first")
-                .select("_row", F.col("first._row").alias("source"), (F.col("at") - F.col("first.at")).alias("shift")).distinct())
-        # A shift lines both documents up; all runs that agree there are extensions of its fingerprints.
-        same = (runs.join(hashed.select("_row", "grams", "longs"), "_row")
-                .join(hashed.select(F.col("_row").alias("source"), F.col("grams").alias("earlier"), F.col("longs").alias("earlier_longs")), "source")
-                .select("_row", F.explode(F.expr(
-                    "concat(flatten(transform(filter(sequence(0, size(grams)), i -> get(grams, i) = get(earlier, int(i - shift))), "
-                    f"i -> sequence(i, i + {min_lines - 1}))), filter(sequence(0, size(longs) - 1), i -> longs[i] = get(earlier_longs, int(i - shift))))")).alias("at")))
-        gone = stage(same.groupBy("_row").agg(F.collect_set("at").alias("_gone")), "repeated-lines", keep=True)
-    lines = F.split("text", "\n", -1)
-    gone_map = F.expr("coalesce(_gone, array())")
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    return (docs.join(gone, "_row", "left")
-            .withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long"))
-            .withColumn("n_removed", F.size(gone_map).cast("long"))
+        prints = stage(
+            docs.where("text is not null")
+            .select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"), "_row", _once(hashes).alias("hashes"))
+            .select("doc", "_row", "hashes", _once(grams).alias("grams"))
+            .select("doc", "_row", F.expr(f"inline(concat({matches}, {longs}))")), "fingerprints")
+        shared = stage(prints.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark"), "shared")
+        runs = stage(prints.join(shared.hint("merge"), "mark", "left_semi")
+                     .select("doc", "_row", F.expr("inline(filter(runs, x -> x is not null))")), "runs")
+        first = stage(runs.groupBy("run").agg(F.min(F.struct("doc", "_row", "at")).alias("first"), F.count(F.lit(1)).alias("copies"))
+                      .where("copies > 1").drop("copies"), "first")
+        later = (runs.join(first.hint("merge"), "run").where("struct(doc, _row, at) > first")
+                 .select("_row", F.explode(F.expr("sequence(at, at + n - 1)")).alias("line")))
+        gone = stage(later.groupBy("_row").agg(F.collect_set("line").alias("_gone")), "repeated-lines", keep=True)
+    kept = F.expr("array_join(transform(array_except(sequence(0, size(_lines) - 1), _gone), i -> _lines[i]), '\n')")
+    return (docs.join(gone.hint("merge"), "_row", "left").withColumn("_lines", _once("split(text, '\\n', -1)"))
+            .withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines")).cast("long"))
+            .withColumn("n_removed", F.size(F.expr("coalesce(_gone, array())")).cast("long"))
             .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
             .select(*given, "n_lines", "n_removed"))
 

@@ -99,3 +99,35 @@ def test_long_lines_go_alone(docs):
     rows = [(1, f"a\n{long}\nb"), (2, f"c\nd\n {long}\ne"), (3, "a\nf"), (4, long), (5, f"{long} more")]
     found = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(docs(rows)).collect()}
     assert found == {1: (rows[0][1], 0), 2: ("c\nd\ne", 1), 3: ("a\nf", 0), 4: ("", 1), 5: (rows[4][1], 0)}
+
+
+def _standing_earlier(rows, n):
+    """Lines covered by a run of ``n`` lines that also stands earlier, by document."""
+    seen, found = set(), {}
+    for i, text in rows:
+        lines = [x.strip(" ") for x in text.split("\n")]
+        found[i] = set()
+        for at in range(len(lines) - n + 1):
+            run = tuple(lines[at:at + n])
+            if run in seen:
+                found[i] |= set(range(at, at + n))
+            seen.add(run)
+    return found
+
+
+def test_repeated_lines_against_all_runs(docs):
+    rng = random.Random(8)
+    rows = [(1, "b\nc"), (2, "a\nb\nc\nd"), (3, "a\nb\nc\nd")]
+    rows += [(i, "\n".join(rng.choice("abcdefghij") for _ in range(rng.randrange(1, 14)))) for i in range(4, 120)]
+    every = {r.doc_id: r.n_removed for r in remove_repeated_lines(docs(rows), window=1).collect()}
+    assert every == {i: len(gone) for i, gone in _standing_earlier(rows, 2).items()}
+    for window in (2, 3):
+        surely, perhaps = _standing_earlier(rows, 1 + window), _standing_earlier(rows, 2)
+        for r in remove_repeated_lines(docs(rows), window=window).collect():
+            assert len(surely[r.doc_id]) <= r.n_removed <= len(perhaps[r.doc_id])
+            assert r.doc_id != 3 or r.text == ""
+
+
+def test_very_many_equal_lines(docs):
+    found = remove_repeated_lines(docs([(1, "same\n" * 100_000 + "end")])).first()
+    assert (found.text, found.n_removed) == ("same\nend", 99_999)

@@ -114,7 +114,7 @@ def with_top_level_fields(df: DataFrame, body: Column, out: str = "fields") -> D
                        F.from_json(body, "map<string,variant>", JSON_OPTIONS).alias("_tf_var"))
     arrays = parsed.select(
         "*", F.map_keys("_tf_text").alias("_tf_k"), F.map_values("_tf_text").alias("_tf_v"),
-        F.transform(F.map_values("_tf_var"), _variant_type).alias("_tf_t"))
+        F.transform(F.map_values("_tf_var"), variant_type).alias("_tf_t"))
     keys, vals, types = F.col("_tf_k"), F.col("_tf_v"), F.col("_tf_t")
     rkeys, rvals, rtypes = F.reverse(keys), F.reverse(vals), F.reverse(types)
     n = F.size(keys)
@@ -134,7 +134,8 @@ def with_top_level_fields(df: DataFrame, body: Column, out: str = "fields") -> D
     return arrays.select(*keep, fields.alias(out))
 
 
-def _variant_type(v: Column) -> Column:
+def variant_type(v: Column) -> Column:
+    """JSON type of a variant: array, boolean, null, number, object or string."""
     t = F.schema_of_variant(v)
     return (F.when(t == "STRING", "string").when(t == "BOOLEAN", "boolean").when(t == "VOID", "null")
             .when(t.startswith("OBJECT"), "object").when(t.startswith("ARRAY"), "array")

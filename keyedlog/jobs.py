@@ -19,10 +19,11 @@ from keyedlog.operators.messages import (decode_records as _decode, extract_fiel
                                          format_messages as _format, message_envelope as _envelope,
                                          payload_fields, quarantine, valid_writes,
                                          validate_messages as _validate)
+from keyedlog.operators.payload_paths import path_profile
 from keyedlog.operators.processors import process_partitions as _process
 from keyedlog.operators.shared import gets_as_of
 from keyedlog.plans import repair, reports
-from keyedlog.plans.dedup_jobs import (accepted_writes, batch_backfill, compact_table, dedup_into_existing,
+from keyedlog.plans.dedup_jobs import (accepted_writes, batch_backfill, compact_table, dedup_into_existing, stored_values,
                                        ttl_what_if as _ttl_what_if, write_snapshot)
 from keyedlog.plans.launch import check_launch_args, configured_runs
 from keyedlog.schemas import DAY_MS, DEFAULT_TTL_MS, POSITION
@@ -265,6 +266,11 @@ def payload_field_profile(spark: SparkSession, root: str) -> DataFrame:
         F.array_join(F.array_sort(F.collect_set("type")), ",").alias("types"))
 
 
+def payload_path_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic, path and JSON type: bodies with such a value at any depth, and its occurrences."""
+    return path_profile(read_records(spark, root))
+
+
 def id_variant_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Ids kept apart byte for byte that differ only in case, outer space or Unicode form."""
     return reports.id_variant_collisions(valid_writes(read_records(spark, root)))
@@ -338,6 +344,19 @@ def keyed_table_changes(spark: SparkSession, root: str) -> DataFrame:
                                  ms("2026-03-10T00:00:00Z"), ms("2026-03-20T00:00:00Z"))
 
 
+def value_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every id's values with the periods in which they held, for joins on the value of any time."""
+    return reports.value_history(valid_writes(read_records(spark, root), distinct=False))
+
+
+def rebuild_cutover_check(spark: SparkSession, root: str, table_name: str = "dedup_main") -> DataFrame:
+    """Keys that readers would see change if a table rebuilt from the log replaced the existing one."""
+    columns = ["key", "val", "write_ms", "expires_ms"]
+    stored = stored_values(_cells(spark, root), [table_name]).withColumnRenamed("row_key", "key").select(columns)
+    current = stored.unionByName(dedup_into_existing_table(spark, root, table_name).select(columns))
+    return reports.cutover_differences(current, dedup_batch_backfill(spark, root).select(columns), SPAN_END)
+
+
 def approx_distinct_ids(spark: SparkSession, root: str) -> DataFrame:
     """Per topic and day: valid writes and an estimate of distinct keys."""
     return reports.approx_distinct_ids(valid_writes(read_records(spark, root)))
@@ -418,6 +437,11 @@ def group_commit_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return positions.commit_anomalies(read_table(spark, root, "group_commits"), read_records(spark, root))
 
 
+def commit_reread_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Offset ranges that groups read more than once when they restart from commits out of order."""
+    return positions.reread_ranges(read_table(spark, root, "group_commits"), read_records(spark, root))
+
+
 def launch_args_check(spark: SparkSession, root: str) -> DataFrame:
     """Each job's topic pieces with start mode, existence and issues found."""
     return check_launch_args(read_table(spark, root, "job_configs"), read_records(spark, root))

@@ -145,3 +145,48 @@ def commit_anomalies(commits: DataFrame, records: DataFrame) -> DataFrame:
         F.when(F.col("offset") < F.col("_prior"), F.lit("regressed")),
         F.when(F.col("offset") > F.col("log_end"), F.lit("beyond_end"))))
     return c.select("group_id", *TP, "offset", "commit_ts", F.explode(issues).alias("issue"))
+
+
+def running_total(df: DataFrame, groups: list[str], order: str, value: str, chunk: int, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same group up to this one in ``order``.
+
+    Summed per chunk of ``chunk`` order units first, like :func:`max_before`; ``order`` is unique within a group.
+    """
+    keyed = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk)))
+    before = F.sum("_own").over(Window.partitionBy(*groups).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1))
+    carry = (keyed.groupBy(*groups, "_chunk").agg(F.sum(value).alias("_own"))
+             .select(*groups, "_chunk", F.coalesce(before, F.lit(0)).alias("_carry")))
+    inner = F.sum(value).over(Window.partitionBy(*groups, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    return (keyed.withColumn("_inner", inner).join(carry, [*groups, "_chunk"])
+            .withColumn(out, F.col("_inner") + F.col("_carry")).drop("_chunk", "_inner", "_carry"))
+
+
+def reread_ranges(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """Offset ranges that a group reads more than once if it restarts after each of its commits.
+
+    A commit ends a read that began at the offset committed before it (by commit time, then offset).
+    Ranges are as long as the number of ``reads`` stays the same; ``messages`` counts the distinct
+    offsets of the log within them.
+    """
+    group = ["group_id", *TP]
+    landed = commits.select(*group, "offset", F.unix_micros("commit_ts").alias("_us")).distinct()
+    landed = max_before(landed.withColumn("_place", F.struct("_us", "offset")), group, "_us", "_place", COMMIT_CHUNK_US, "_before")
+    same_time = F.lag("offset").over(Window.partitionBy(*group, "_us").orderBy("offset"))
+    read = landed.withColumn("_from", F.coalesce(same_time, F.col("_before.offset"))).where("_from < offset")
+
+    # One more read from where each began, one less from where it ended.
+    turns = (read.select(*group, F.expr("inline(array(struct(_from as at, 1 as turn), struct(offset as at, -1 as turn)))"))
+             .groupBy(*group, "at").agg(F.sum("turn").alias("turn")).where("turn <> 0"))
+    depth = running_total(turns, group, "at", "turn", SCAN_CHUNK, "reads").withColumn("_back", -F.col("at"))
+    ranges = max_before(depth, group, "_back", "_back", SCAN_CHUNK, "_next").where("reads > 1").select(
+        *group, F.col("at").alias("from_offset"), (-F.col("_next")).alias("until_offset"), "reads")
+
+    # Messages below each end of a range, counted once for all groups.
+    ends = ranges.select(*TP, F.explode(F.array("from_offset", "until_offset")).alias("at"), F.lit(0).alias("n"))
+    marks = (records.select(*TP, F.col("offset").alias("at")).distinct().withColumn("n", F.lit(1)).unionByName(ends)
+             .groupBy(*TP, "at").agg(F.max("n").alias("n"), F.min("n").alias("_message_only")))
+    below = (running_total(marks, TP, "at", "n", SCAN_CHUNK, "_upto").where("_message_only = 0")
+             .select(*TP, "at", (F.col("_upto") - F.col("n")).alias("below")))
+    return (ranges.join(below.toDF(*TP, "from_offset", "_low"), [*TP, "from_offset"])
+            .join(below.toDF(*TP, "until_offset", "_high"), [*TP, "until_offset"])
+            .select(*group, "from_offset", "until_offset", "reads", (F.col("_high") - F.col("_low")).alias("messages")))

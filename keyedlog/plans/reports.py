@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from keyedlog.functions.payload import utc_day, utc_day_of_ms
 from keyedlog.operators.messages import valid_writes, validate_messages
+from keyedlog.operators.cells import live_at
+from keyedlog.operators.positions import max_before
 from keyedlog.schemas import DAY_MS, DEFAULT_TTL_MS, POSITION
+from keyedlog.session import scratch_scope, stage
 
 
 def acceptance_summary(records: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -212,3 +215,36 @@ def state_sizes(arrived: DataFrame, writes: DataFrame, accepted: DataFrame, late
     so_far = Window.orderBy("batch")
     return every.join(change, "batch", "left").select(
         "batch_day", "limit_ms", F.coalesce(F.sum("_1").over(so_far), F.lit(0)).alias("kept_keys"), F.coalesce(F.sum("_0").over(so_far), F.lit(0)).alias("held_writes"))
+
+
+def value_history(writes: DataFrame) -> DataFrame:
+    """Periods in which each key held one value: ``key, val, valid_from_ms, valid_to_ms``.
+
+    Every write sets its key's value; of writes at the same time the one at the greatest position
+    counts.  A period ends (exclusively) where another value is written, and the last one has no end.
+    Writes are compared with their neighbours an hour at a time, so a hot key spreads over many tasks.
+    """
+    last = F.max(F.struct(*POSITION, "val")).getField("val").alias("val")
+    hour = DAY_MS // 24
+    with scratch_scope(writes.sparkSession):
+        sets = stage(writes.groupBy("key", "write_ms").agg(last).withColumn("_own", F.struct("write_ms", "val")), "sets")
+        begun = stage(max_before(sets, ["key"], "write_ms", "_own", hour, "_held").where("_held is null or _held.val <> val")
+                      .select("key", "val", "write_ms", (-F.col("write_ms")).alias("_back")), "periods", keep=True)
+    return max_before(begun, ["key"], "_back", "_back", hour, "_next").select(
+        "key", "val", F.col("write_ms").alias("valid_from_ms"), (-F.col("_next")).alias("valid_to_ms"))
+
+
+def cutover_differences(current: DataFrame, rebuilt: DataFrame, at_ms: int) -> DataFrame:
+    """Keys for which two tables (``key, val, write_ms, expires_ms``) show different values at ``at_ms``.
+
+    A table shows a key's latest write if that is still live.  ``difference`` is ``lost`` or ``new``
+    where only the current or only the rebuilt table shows the key, and ``changed`` where both do.
+    """
+    def shown(table: DataFrame, name: str) -> DataFrame:
+        latest = table.groupBy("key").agg(F.max(F.struct("write_ms", "val", "expires_ms")).alias("_w"))
+        return latest.where(live_at(F.col("_w.expires_ms"), F.lit(at_ms))).select("key", F.col("_w.val").alias(name), F.lit(True).alias(f"_{name}"))
+
+    both = shown(current, "current_val").join(shown(rebuilt, "rebuilt_val"), "key", "full_outer")
+    difference = (F.when(F.col("_rebuilt_val").isNull(), "lost").when(F.col("_current_val").isNull(), "new")
+                  .when(~F.col("current_val").eqNullSafe(F.col("rebuilt_val")), "changed"))
+    return both.select("key", difference.alias("difference"), "current_val", "rebuilt_val").where("difference is not null")

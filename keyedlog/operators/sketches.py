@@ -1,44 +1,22 @@
-"""Bounded-memory summaries that Spark has no built-in aggregate for."""
+"""Bounded-memory summaries of the log."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _misra_gries(counters: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            counts = pdf["item"].value_counts(dropna=True)
-            summary = summary.add(counts, fill_value=0)
-            if len(summary) > counters:
-                kth = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - kth
-                summary = summary[summary > 0]
-        out = pd.DataFrame({"item": summary.index.astype(object), "est": summary.values.astype("int64"),
-                            "rows": 0})
-        yield pd.concat([out, pd.DataFrame({"item": [None], "est": [0], "rows": [rows]})],
-                        ignore_index=True)
-    return run
-
-
 def heavy_hitters(df: DataFrame, col: str, counters: int = 2000, report_share: float = 0.005) -> DataFrame:
     """Items holding at least about ``report_share`` of all rows, with estimated counts.
 
-    Each task keeps a Misra-Gries summary of at most ``counters`` items (pandas counts per Arrow
-    batch, pruned by the (k+1)-th largest counter), so memory per task is bounded whatever the
-    data size.  Summaries are merged by summing, which keeps every estimate within N/(counters+1)
-    below the true count.  With 2000 counters the error is under 0.05% of N.
+    One pass, in which each task sends a single sketch.  An estimate is off by N / ``counters`` at most:
+    Spark's sketch errs by 3.5 / m with a table of m places, of which it fills three quarters.
     """
-    items = df.select(F.col(col).cast("string").alias("item"))
-    summaries = items.mapInPandas(_misra_gries(counters), "item string, est bigint, rows bigint")
-    merged = summaries.groupBy("item").agg(F.sum("est").alias("est"), F.sum("rows").alias("rows"))
-    total = merged.select(F.sum("rows")).scalar()
-    return (merged.where(F.col("item").isNotNull() & (F.col("est") >= total * F.lit(report_share)))
-            .select(F.col("item").alias(col), F.col("est").cast("bigint").alias("est_writes")))
+    tracked = 3 * counters
+    # Fewer than this many items can have an estimate that large.
+    most = min(tracked, math.ceil(2 / report_share))
+    summary = df.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(`{col}`, {most}, {tracked})").alias("top"))
+    return (summary.select("total", F.inline("top").alias("item", "count")).where(F.col("count") >= F.col("total") * F.lit(report_share))
+            .select(F.col("item").alias(col), F.col("count").cast("bigint").alias("est_writes")))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyedlog.functions.payload import utc_day, utc_day_of_ms
+from keyedlog.functions.payload import utc_day, utc_day_of_ms, with_id_val
 from keyedlog.operators.messages import valid_writes, validate_messages
 from keyedlog.operators.cells import live_at
 from keyedlog.operators.positions import max_before
@@ -20,11 +20,10 @@ from keyedlog.session import scratch_scope, stage
 
 def acceptance_summary(records: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per topic and UTC day: messages, invalid, valid, accepted and suppressed counts."""
-    checked = validate_messages(records.select("topic", "partition", "offset", "value")).select(
-        *POSITION, "reason")
-    days = records.select(*POSITION, utc_day("timestamp").alias("day")).distinct()
+    checked = with_id_val(records.select(*POSITION, "timestamp", "value")).select(
+        *POSITION, utc_day("timestamp").alias("day"), "reason").distinct()
     flags = accepted.select(*POSITION, F.lit(1).alias("_acc"))
-    rows = checked.join(days, POSITION).join(flags, POSITION, "left")
+    rows = checked.join(flags, POSITION, "left")
     out = rows.groupBy("topic", "day").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count("reason").alias("invalid"),
@@ -90,8 +89,8 @@ def key_history(writes: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def hot_ids_top(writes: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` keys with the most valid writes (ties by key bytes) and their share."""
-    per = writes.groupBy("key").agg(F.count(F.lit(1)).alias("writes"))
-    total = writes.select(F.count(F.lit(1))).scalar()
+    per = stage(writes.groupBy("key").agg(F.count(F.lit(1)).alias("writes")), "writes-per-key", keep=True)
+    total = per.select(F.sum("writes")).scalar()
     best = per.orderBy(F.col("writes").desc(), F.col("key").asc()).limit(top)
     rank = F.row_number().over(Window.orderBy(F.col("writes").desc(), F.col("key").asc()))
     return best.select(rank.cast("int").alias("rank"), "key", "writes",

@@ -70,6 +70,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/keyedlog-{label}-{uuid.uuid4().hex}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever file system the path names."""
+    named = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return named.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(named)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` into the reliable checkpoint folder and return the re-read frame.
 

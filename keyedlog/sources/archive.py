@@ -8,17 +8,11 @@ from pyspark.sql import types as T
 
 from keyedlog.functions.payload import utc_day, with_id_val
 from keyedlog.schemas import POSITION, RECORD, RECORD_COLUMNS
+from keyedlog.session import exists
 
 ARCHIVE = T.StructType(RECORD.fields + [T.StructField("day", T.DateType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive folder with the record columns and ``day``, in that order."""
     return spark.read.schema(ARCHIVE).parquet(path).select(*[f.name for f in ARCHIVE.fields])
@@ -33,10 +27,11 @@ def archive_records(records: DataFrame, path: str) -> DataFrame:
     """
     spark = records.sparkSession
     fresh = records.select(*RECORD_COLUMNS).withColumn("day", utc_day("timestamp")).distinct()
-    if _exists(spark, path):
+    if exists(spark, path):
         done = read_archive(spark, path).select("topic", "day", "partition", "offset")
         fresh = fresh.join(done, ["topic", "day", "partition", "offset"], "left_anti")
-    (fresh.select(*[f.name for f in ARCHIVE.fields]).write.mode("append")
+    # Without this, every task could write a file for every topic and day; large days are split again.
+    (fresh.select(*[f.name for f in ARCHIVE.fields]).hint("rebalance", "topic", "day").write.mode("append")
      .partitionBy("topic", "day").parquet(path))
     return read_archive(spark, path)
 

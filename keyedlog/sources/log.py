@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from keyedlog.functions.payload import ts_literal
 from keyedlog.operators.positions import TP, group_positions
 from keyedlog.schemas import RECORD_COLUMNS
+from keyedlog.session import exists, stage
 
 START_MODES = {0: "earliest", 1: "offsets", 2: "latest"}
 
@@ -73,16 +74,22 @@ def end_offsets_at(records: DataFrame, cut_ms: int) -> DataFrame:
         F.coalesce(F.max(before) + 1, F.min("offset")).alias("start_offset"))
 
 
+def _starts(starts: DataFrame) -> DataFrame:
+    """Start offsets written out: one row per partition, so that their true size, not an estimate from
+    the log's, decides whether the log has to be shuffled to meet them."""
+    return stage(starts, "start-offsets", keep=True)
+
+
 def from_latest(records: DataFrame, topics: str | None, cut_ms: int) -> DataFrame:
     """Messages at or after each partition's end at the start instant, late ones included."""
     scope = records if topics is None else records.where(F.col("topic").isin(split_topics(topics)))
-    ends = end_offsets_at(scope, cut_ms)
+    ends = _starts(end_offsets_at(scope, cut_ms))
     return one_copy(scope.join(ends, TP).where(F.col("offset") >= F.col("start_offset")))
 
 
 def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Messages at or after a per-partition start offset; partitions without one yield nothing."""
-    start = positions.select(*TP, F.col("offset").alias("_start"))
+    start = _starts(positions.select(*TP, F.col("offset").alias("_start")))
     return one_copy(records.join(start, TP).where(F.col("offset") >= F.col("_start")))
 
 
@@ -127,25 +134,33 @@ def kafka_reader_options(brokers: str, topics: str, start_type: int,
         opts["subscribe"] = ",".join(names)
     if group_id:
         opts["kafka.group.id"] = group_id
-    if start_type == 0:
+    if offsets:
+        opts["startingOffsets"] = json.dumps({t: {str(p): int(o) for p, o in parts.items()}
+                                              for t, parts in offsets.items()})
+    elif start_type == 0:
         opts["startingOffsets"] = "earliest"
     elif start_type == 2:
         opts["startingOffsets"] = "latest"
-    elif start_type == 1 and offsets:
-        opts["startingOffsets"] = json.dumps({t: {str(p): int(o) for p, o in parts.items()}
-                                              for t, parts in offsets.items()})
     return opts
 
 
 def read_kafka_stream(spark, brokers: str, topics: str, start_type: int,
                       offsets: Mapping[str, Mapping[int, int]] | None = None,
-                      group_id: str | None = None, max_offsets_per_trigger: int | None = None) -> DataFrame:
+                      group_id: str | None = None, max_offsets_per_trigger: int | None = None,
+                      checkpoint: str | None = None) -> DataFrame:
     """The live log as a stream in the record layout, from Spark's Kafka source.
 
     ``max_offsets_per_trigger`` bounds each micro-batch, and with it the rows any one
     partition hands to a per-partition processor.  Needs the spark-sql-kafka package on the
     classpath.
+
+    ``offsets`` names the start of every partition; :func:`starting_offsets` gives them for a job.
+    Spark prefers the progress in a stream's ``checkpoint`` to any start position.  A job that asks
+    for the earliest or latest messages would then resume unnoticed, so such a checkpoint is refused.
     """
+    if start_type in (0, 2) and checkpoint and exists(spark, f"{checkpoint.rstrip('/')}/offsets"):
+        raise ValueError(f"{checkpoint} holds the progress of an earlier run, which would override start type {start_type}; "
+                         "name a new checkpoint, or resume with start type 1")
     opts = kafka_reader_options(brokers, topics, start_type, offsets, group_id)
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
@@ -154,6 +169,14 @@ def read_kafka_stream(spark, brokers: str, topics: str, start_type: int,
                       F.col("timestampType").alias("timestamp_type"))
 
 
+def starting_offsets(starts: DataFrame, job_id: int) -> dict[str, dict[int, int]]:
+    """Start of every partition of a job by topic, from :func:`start_offsets`: one number a partition."""
+    found: dict[str, dict[int, int]] = {}
+    for row in starts.where(F.col("job_id") == job_id).select(*TP, "start_offset").collect():
+        found.setdefault(row.topic, {})[row.partition] = row.start_offset
+    return found
+
+
 def seek_map(entries: Iterable[tuple[str, int, int]], spark) -> DataFrame:
     """A small seek map DataFrame from (topic, partition, offset) entries."""
     return spark.createDataFrame(list(entries), "topic string, partition int, offset bigint")

@@ -1,6 +1,7 @@
 """Log positions: gaps, late messages, group positions and heavy hitters on small built logs."""
 
 import datetime as dt
+import json
 import random
 
 from keyedlog.operators import positions
@@ -114,3 +115,23 @@ def test_kafka_reader_fails_on_lost_messages():
     from keyedlog.sources.log import kafka_reader_options
 
     assert "failOnDataLoss" not in kafka_reader_options("b:9092", "orders", 0)
+
+
+def test_live_source_starts_where_the_job_does(spark, data_dir, tmp_path):
+    import pytest
+
+    from keyedlog import jobs
+    from keyedlog.sources.log import kafka_reader_options, read_kafka_stream, starting_offsets
+
+    starts = jobs.job_start_offsets(spark, f"{data_dir}/sf0.001")
+    some = starts.first()
+    offsets = starting_offsets(starts, some.job_id)
+    assert offsets[some.topic][some.partition] == some.start_offset
+    assert sum(map(len, offsets.values())) == starts.where(starts.job_id == some.job_id).count()
+    named = json.loads(kafka_reader_options("h:1", "a", 2, offsets)["startingOffsets"])
+    assert named[some.topic][str(some.partition)] == some.start_offset
+
+    (tmp_path / "offsets").mkdir()
+    for start_type in (0, 2):
+        with pytest.raises(ValueError, match="earlier run"):
+            read_kafka_stream(spark, "h:1", "a", start_type, checkpoint=str(tmp_path))

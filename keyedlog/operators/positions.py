@@ -53,8 +53,8 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     """Holes between consecutive retained offsets of each partition.
 
     An offset ends a run when its successor is absent and starts one when its predecessor is
-    absent; both tests are anti-joins on the whole position, which hash evenly.  Only run
-    boundaries, two per gap, reach the window that pairs each run end with the next run start.
+    absent; both tests are anti-joins on the whole position, which hash evenly.  Each run end is then
+    paired with the next run start, a chunk of offsets at a time.
     """
     pos = records.select(*POSITION).distinct()
     nxt = pos.select(*TP, (F.col("offset") - 1).alias("offset"))
@@ -62,9 +62,9 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     ends = pos.join(nxt, POSITION, "left_anti").select(*TP, "offset", F.lit(1).alias("_end"))
     starts = pos.join(prv, POSITION, "left_anti").select(*TP, "offset", F.lit(0).alias("_end"))
     bounds = ends.unionByName(starts)
-    w = Window.partitionBy(*TP).orderBy("offset", "_end")
-    nxt_start = F.lead("offset").over(w)
-    marked = bounds.withColumn("_next", nxt_start).where(F.col("_end") == 1).where(F.col("_next").isNotNull())
+    back = bounds.withColumn("_back", -F.col("offset")).withColumn("_start", F.when(F.col("_end") == 0, F.col("_back")))
+    marked = (max_before(back, TP, "_back", "_start", SCAN_CHUNK, "_next").where("_end = 1 and _next is not null")
+              .withColumn("_next", -F.col("_next")))
     return marked.select(*TP, (F.col("offset") + 1).alias("gap_from"), F.col("_next").alias("gap_until"),
                          (F.col("_next") - F.col("offset") - 1).alias("missing"))
 

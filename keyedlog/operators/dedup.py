@@ -14,7 +14,7 @@ aggregates before the shuffle.  A key holding a third of all rows is thus spread
 of every step instead of being gathered into one list; AQE broadcasts the expiry side when it is
 small and splits skewed partitions otherwise.  The number of steps is the time span divided by
 the bucket width (4 for a month at 10 days), and each step reads only its bucket's Parquet
-partition.  Every step's output is checkpointed, so the lineage stays one step deep.
+partition.  Every step's output is staged, so the lineage stays one step deep.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyedlog.session import cut_lineage, stage
+from keyedlog.session import stage
 
 NEVER = 9_223_372_036_854_775_807  # expiry of a value without TTL (Long.MAX_VALUE ms)
 
@@ -96,16 +96,16 @@ def first_write_wins(writes: DataFrame, ttl_ms: int | None = None, *, ttl_col: s
             break
         # The expiries in force for the next bucket: the previous ones still running and those
         # of this bucket's accepted writes, one per key.  They are saved together with the
-        # accepted rows in one checkpoint, so every step's plan has the same small size.
+        # accepted rows in one staged table, so every step's plan has the same small size.
         nxt = buckets[i + 1] * width
         blockers = step.select(*keys, (F.col("write_ms") + ttl).alias("blocked_until"))
         if state is not None:
             blockers = blockers.unionByName(state)
         new_state = (blockers.where(F.col("blocked_until") >= F.lit(nxt)).groupBy(*keys)
                      .agg(F.max("blocked_until").alias("blocked_until")))
-        both = cut_lineage(
+        both = stage(
             step.withColumn("_kind", F.lit("accepted")).withColumn("blocked_until", F.lit(None).cast("bigint"))
-            .unionByName(new_state.withColumn("_kind", F.lit("state")), allowMissingColumns=True))
+            .unionByName(new_state.withColumn("_kind", F.lit("state")), allowMissingColumns=True), "step")
         accepted.append(both.where(F.col("_kind") == "accepted").drop("_kind", "blocked_until"))
         state = both.where(F.col("_kind") == "state").select(*keys, "blocked_until")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,18 +65,24 @@ def dedup_into_existing(records: DataFrame, cells: DataFrame, table_name: str,
 def ttl_what_if(records: DataFrame, ttl_days: Sequence[int] = (1, 3, 10, 30)) -> DataFrame:
     """Accepted, distinct-key and suppressed counts of the dedup rule under several TTLs.
 
-    Each write is fanned out once per TTL (a fixed, small list), and all TTLs are decided together.
-    A key's first write is always accepted, so every TTL keeps the same keys.
+    The TTLs are independent of each other and are decided side by side.  A key's first write is always
+    accepted, so every TTL keeps the same keys.
     """
-    writes = stage(valid_writes(records, distinct=True), "valid-writes")
-    days = F.explode(F.array(*[F.lit(int(d)) for d in ttl_days])).alias("ttl_days")
-    fanned = writes.drop("val").select("*", days).select(
-        "ttl_days", "key", F.col("write_ms").alias("at_ms"), change_id(F.col("ttl_days"), *map(F.col, POSITION)).alias("id"),
-        (F.col("write_ms") + F.col("ttl_days").cast("long") * F.lit(DAY_MS)).alias("expires_ms"))
-    accepted = accepted_conditional(fanned, ["ttl_days", "key"])
-    total, keys = writes.agg(F.count(F.lit(1)), F.count_distinct("key")).first()
-    return (accepted.groupBy(F.col("id.source").alias("ttl_days")).agg(F.count(F.lit(1)).alias("accepted"))
-            .select("ttl_days", "accepted", F.lit(keys).cast("long").alias("keys"), (F.lit(total) - F.col("accepted")).alias("suppressed")))
+    spark = records.sparkSession
+    with scratch_scope(spark):
+        writes = stage(valid_writes(records, distinct=False).drop("val").distinct(), "valid-writes")
+        total, keys = writes.agg(F.count(F.lit(1)), F.count_distinct("key")).first()
+        # At most one write of an instant is accepted; which one it is changes no count.
+        instants = writes.select("key", "write_ms", F.lit("").alias("topic"), F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"))
+
+        def accepted(days: int) -> int:
+            with scratch_scope(spark):
+                return first_write_wins(instants, int(days) * DAY_MS, payload_cols=()).count()
+
+        with ThreadPoolExecutor(max_workers=max(len(ttl_days), 1)) as pool:
+            counts = list(pool.map(accepted, ttl_days))
+    rows = [(int(d), n, keys, total - n) for d, n in zip(ttl_days, counts)]
+    return spark.createDataFrame(rows, "ttl_days int, accepted bigint, keys bigint, suppressed bigint")
 
 
 def compact_table(table: DataFrame, path: str, as_of_ms: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Whole-table jobs checked against sequential models and against each other."""
 
+import os
 from collections import defaultdict
 from datetime import datetime, timezone
 
@@ -9,6 +10,7 @@ from keyedlog import jobs
 from keyedlog.operators.messages import valid_writes, validate_messages
 from keyedlog.plans.launch import configured_runs
 from keyedlog.schemas import RECORD
+from keyedlog.session import checkpoint_root
 from keyedlog.sources.tables import read_records
 
 
@@ -39,6 +41,13 @@ def test_backfill_matches_sequential_fold(spark, data_dir):
         assert what_if[days].accepted == len(fold(vw, days * 86_400_000))
 
 
+def test_what_if_leaves_no_staged_tables(spark, data_dir):
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = {n for n in os.listdir(root) if n.startswith("keyedlog-")}
+    assert jobs.ttl_what_if(spark, f"{data_dir}/sf0.001").count() == 4
+    assert {n for n in os.listdir(root) if n.startswith("keyedlog-")} == before
+
+
 def test_quarantine_and_valid_cover_every_position(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     rec = read_records(spark, root)

@@ -70,8 +70,11 @@ def apply_events(cells: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFr
 
 def gets_as_of(records: DataFrame, cells: DataFrame, calls: DataFrame, table_name: str) -> DataFrame:
     """What each get call saw at its own time: one row per live cell of family ``i``, or one without a cell."""
-    events = message_events(records).distinct().unionByName(call_events(calls.where(F.col("op") != "exists"), table_name))
-    _, found = apply_events(stored_cells(cells, table_name), events)
-    seen = found.where(F.col("family") == "i").select(F.col("id.offset").alias("call_id"), "qualifier", "val", "write_ms")
     asked = calls.where((F.col("op") == "get") & (F.col("table_name") == table_name)).select("call_id", "row_key")
+    # No call sees another key than its own.
+    keys = asked.select(F.col("row_key").alias("key")).distinct()
+    events = (message_events(records).join(keys, "key", "left_semi").distinct()
+              .unionByName(call_events(calls.where(F.col("op") != "exists"), table_name).join(keys, "key", "left_semi")))
+    _, found = apply_events(stored_cells(cells, table_name).join(keys, "key", "left_semi"), events)
+    seen = found.where(F.col("family") == "i").select(F.col("id.offset").alias("call_id"), "qualifier", "val", "write_ms")
     return asked.join(seen, "call_id", "left")

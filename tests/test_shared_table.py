@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from keyedlog.operators.shared import call_events, gets_as_of, message_events, stored_cells
+from keyedlog.operators import shared
+from keyedlog.operators.shared import apply_events, call_events, gets_as_of, message_events, stored_cells
 from keyedlog.schemas import DAY_MS, DEFAULT_TTL_MS, RECORD
 from keyedlog.streaming.shared_table import SharedTable
 
@@ -109,3 +110,18 @@ def test_gets_see_the_table_at_their_own_time(spark):
         if op == "get" and table == "main":
             expected |= {(i, key, q, v, w) for f, q, v, w in found.get(i, ()) if f == "i"} or {(i, key, None, None, None)}
     assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
+def test_gets_follow_only_the_keys_asked_for(spark, monkeypatch):
+    followed = []
+
+    def noted(cells, events):
+        followed.extend(r.key for r in events.select("key").distinct().collect())
+        return apply_events(cells, events)
+
+    monkeypatch.setattr(shared, "apply_events", noted)
+    records = [(None, b'{"id":"%s","val":"m"}' % k, "t", 0, i, T0, 0) for i, k in enumerate([b"a", b"b", b"c"])]
+    calls = [(1, T0 + dt.timedelta(hours=1), "get", "main", "b", None, None, None), (2, T0, "set", "main", "c", "x", None, None)]
+    got = gets_as_of(spark.createDataFrame(records, RECORD), spark.createDataFrame([], CELLS), spark.createDataFrame(calls, CALLS), "main").collect()
+    assert followed == ["b"]
+    assert [(r.call_id, r.val) for r in got] == [(1, "m")]

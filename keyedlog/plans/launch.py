@@ -56,16 +56,16 @@ def configured_runs(job_configs: DataFrame, records: DataFrame, commits: DataFra
         "job_id", "group_id", "start_type", "table_name", F.explode(topic_pieces(F.col("topics"))).alias("topic"))
     records = records.join(jobs.select("topic").distinct(), "topic", "left_semi")
     writes = valid_writes(records, distinct=False).join(jobs, "topic")
-    posn = group_positions(commits).select("group_id", "topic", "partition", F.col("offset").alias("_pos"))
+    # One row per group and partition, however long the log: without the hint the writes would be
+    # shuffled by partition.
+    posn = F.broadcast(group_positions(commits).select("group_id", "topic", "partition", F.col("offset").alias("_pos")))
     writes = writes.join(posn, ["group_id", "topic", "partition"], "left")
     keep = (F.col("start_type") == 0) | (
         (F.col("start_type") != 2) & F.col("_pos").isNotNull() & (F.col("offset") >= F.col("_pos")))
-    read = writes.where(keep)
-    per_table = read.groupBy("table_name", *POSITION).agg(
-        F.min(F.struct("job_id", "key", "val", "write_ms")).alias("_m")
-    ).select("table_name", *POSITION, "_m.*")
+    # Copies of a message differ in the job at most, and the fold takes the smallest.
+    read = writes.where(keep).select("table_name", "job_id", "key", "val", "write_ms", *POSITION)
     seed = seed_from_expiry(stored_values(cells), "row_key", "expires_ms", group_cols=["table_name"])
-    acc = first_write_wins(per_table, ttl_ms, seed=seed, group_cols=["table_name"],
+    acc = first_write_wins(read, ttl_ms, seed=seed, group_cols=["table_name"],
                            payload_cols=["val", "job_id"])
     out = acc.select("table_name", "job_id", "key", "val", "write_ms", "expires_ms", *POSITION)
     out.write.mode("errorifexists").partitionBy("table_name").parquet(f"{path}/data")

@@ -1,5 +1,7 @@
 """Reading message bodies: decoding, id/val extraction, validation and rendering."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,3 +98,16 @@ def test_bodies_with_nan_are_malformed_and_nested_repeats_keep_types(spark):
     fields = {r.n: r.fields for r in with_top_level_fields(df, F.col("body")).collect()}
     assert fields[0] is None
     assert [(f.field, f.type) for f in fields[1]] == [("id", "string"), ("val", "string"), ("o", "object")]
+
+
+def test_each_field_has_its_type_read_once(spark):
+    df = spark.createDataFrame([('{"a": 1}',)], "body string").repartition(2)
+    plan = with_top_level_fields(df, F.col("body"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("schema_of_variant(") == 1
+
+
+def test_rendering_escapes_what_json_must(spark):
+    odd = {"q": 'a"b', "back\\slash": "c\\d", "lines": "e\nf\tg\u0001", "plain": "h/i \x7f é \u2028 😀", "": ""}  # made up
+    df = spark.createDataFrame([(json.dumps(odd),), ("{}",)], "body string")
+    got = [r[0] for r in with_top_level_fields(df, F.col("body"), "f").select(render_object(F.col("f"))).collect()]
+    assert got[0] == json.dumps(odd, ensure_ascii=False, separators=(",", ":")) and got[1] == "{}"

@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import random
 
+from pyspark.sql import functions as F
+
 from keyedlog.operators import positions
 from keyedlog.operators.sketches import heavy_hitters
 
@@ -135,3 +137,15 @@ def test_live_source_starts_where_the_job_does(spark, data_dir, tmp_path):
     for start_type in (0, 2):
         with pytest.raises(ValueError, match="earlier run"):
             read_kafka_stream(spark, "h:1", "a", start_type, checkpoint=str(tmp_path))
+
+
+def test_a_busy_partition_is_scanned_by_several_tasks(spark):
+    messages = spark.range(1_000_000).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+                                             F.timestamp_seconds("id").alias("timestamp"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        shares = [r.n for r in positions.arrival_days(messages).groupBy(F.spark_partition_id()).agg(
+            F.count("batch_day").alias("n"), F.max("batch_day")).collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(shares) == 1_000_000 and max(shares) < 500_000

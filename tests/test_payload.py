@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from keyedlog.functions.payload import render_object, with_id_val, with_top_level_fields
+from keyedlog.functions.payload import render_object, with_id_val, with_object_text, with_top_level_fields
 from keyedlog.operators.messages import decode_records, format_messages, message_envelope
 
 # Made-up message bodies covering the legal variants and every rejection reason.
@@ -111,3 +111,14 @@ def test_rendering_escapes_what_json_must(spark):
     df = spark.createDataFrame([(json.dumps(odd),), ("{}",)], "body string")
     got = [r[0] for r in with_top_level_fields(df, F.col("body"), "f").select(render_object(F.col("f"))).collect()]
     assert got[0] == json.dumps(odd, ensure_ascii=False, separators=(",", ":")) and got[1] == "{}"
+
+
+def test_object_text_equals_rendered_fields(spark):
+    """Bodies that are their own text, and others that only look alike."""
+    bodies = ['{"a":1}', '{"a":"x","b":null,"c":true,"d":-5}', '{"":0}', '{"é":" \x7f"}', '{"a":1,"a":2}', '{"a":-0}', '{"a":1.50}',
+              '{"a":1234567890123456789012}', '{"a":"x\\"y"}', '{"a":1}\n', '{"a":1} x', '{"a" :1}', "{'a':1}", "{a:1}", '{"a":[1, 2]}',
+              '{"a":1,}', "{}", "[1]", "", None, "{" + ",".join(f'"k{i}":{i}' for i in range(70)) + "}"]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    whole = with_top_level_fields(df, F.col("body"), "f").select("body", render_object(F.col("f")).alias("expected"))
+    for row in with_object_text(whole, F.col("body"), "text").collect():
+        assert row.text == row.expected, row.body

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -76,13 +76,14 @@ class SharedTable:
         before = [c for c in self.commits if c.seq < seq]
         last = before[-1] if before else None
         decided = last.decided_ms if last and last.decided_ms is not None else BEFORE_ALL
-        events = events.select(*EVENT_COLUMNS).persist()
-        try:
-            newest = {str(r["source"]): r["newest"] for r in events.groupBy("id.source").agg(F.max("at_ms").alias("newest")).collect()}
-            for kind, chosen in (("inbox", F.col("at_ms") > decided), ("late", F.col("at_ms") <= decided)):
-                events.where(chosen).write.mode("errorifexists").parquet(self.store.part(kind, seq, attempt))
-        finally:
-            events.unpersist()
+        events = events.select(*EVENT_COLUMNS)
+        # Each output reads the batch for itself, so that no task has to hold its share of it.  Late events are
+        # told by their time alone: only those are parsed again.
+        span = Observation(f"shared-{seq}-{attempt}")
+        newest_of = [F.max(F.when(F.col("id.source") == s, F.col("at_ms"))).alias(str(s)) for s in (MESSAGE, CALL)]
+        events.where(F.col("at_ms") > decided).observe(span, *newest_of).write.mode("errorifexists").parquet(self.store.part("inbox", seq, attempt))
+        events.where(F.col("at_ms") <= decided).write.mode("errorifexists").parquet(self.store.part("late", seq, attempt))
+        newest = {s: ms for s, ms in span.get.items() if ms is not None}
         seen = dict(last.seen_ms or {}) if last else {}
         seen |= {s: max(n, seen.get(s, n)) for s, n in newest.items()}
         reached = min(seen.get(str(s), BEFORE_ALL) for s in (MESSAGE, CALL)) - self.lateness_ms - 1

@@ -125,3 +125,16 @@ def test_gets_follow_only_the_keys_asked_for(spark, monkeypatch):
     got = gets_as_of(spark.createDataFrame(records, RECORD), spark.createDataFrame([], CELLS), spark.createDataFrame(calls, CALLS), "main").collect()
     assert followed == ["b"]
     assert [(r.call_id, r.val) for r in got] == [(1, "m")]
+
+
+def test_batch_is_taken_in_without_being_held(spark, tmp_path, monkeypatch):
+    """No task keeps its share of a batch in memory, however large the batch is."""
+    records, calls, _ = made_up_history()
+    events = message_events(spark.createDataFrame(records, RECORD)).unionByName(call_events(spark.createDataFrame(calls, CALLS), "main"))
+    held = []
+    monkeypatch.setattr(type(events), "persist", lambda df, *level: held.append(df) or df)
+    table = SharedTable(spark, str(tmp_path / "table"))
+    table.process_batch(events, 0)
+    assert not held
+    newest = {str(r.source): r.newest for r in events.groupBy("id.source").agg({"at_ms": "max"}).toDF("source", "newest").collect()}
+    assert table.commits[-1].seen_ms == newest

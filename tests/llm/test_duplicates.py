@@ -6,7 +6,7 @@ import numpy as np
 
 from keyedlog.llm.components import connected_components
 from keyedlog.llm.line_dedup import remove_repeated_lines
-from keyedlog.llm.near_dedup import band_keys, near_duplicates, registers
+from keyedlog.llm.near_dedup import _across, band_keys, near_duplicates, registers
 from keyedlog.llm.substring_dedup import remove_repeated_sequences
 from keyedlog.llm.words import U64
 
@@ -63,6 +63,16 @@ def test_similar_sets_share_a_band():
         assert (a == b).any()
 
 
+def test_a_large_group_of_unlike_copies_makes_few_pairs(spark):
+    # Made-up sets: all share 70 of 100 shingles, too few for a link, but each tenth one has a near copy.
+    sets = [(i, [*range(70), *range(1000 * i + 100, 1000 * i + 130)]) for i in range(1, 81)]
+    sets += [(i + 100, [*own[:-5], *range(1000 * i + 500, 1000 * i + 505)]) for i, own in sets if i % 10 == 0]
+    parts = spark.createDataFrame([(i, i) for i, _ in sets], "id long, part long")
+    pairs = {(r.a, r.b) for r in _across(parts, spark.createDataFrame(sets, "id long, items array<long>"), 75).collect()}
+    assert pairs >= {(i + 100, i) for i in range(10, 81, 10)}
+    assert len(pairs) < 2 * len(sets)
+
+
 def test_components_of_a_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 40), (7, 7), (None, 3)], "a long, b long")
     found = {r.id: r.component_id for r in connected_components(edges).collect()}

@@ -146,7 +146,7 @@ class ToxicityModel:
     def worst(self, column: pa.Array) -> np.ndarray:
         """Decision value of the worst word of each text; -1 without words."""
         worst = np.full(len(column), -1.0)
-        for begin, _, words in word_blocks(column, size=8 << 20):
+        for begin, _, words in word_blocks(column, size=2 << 20):
             starts, ends, hashes, rows = _units(words)
             if not len(hashes):
                 continue
